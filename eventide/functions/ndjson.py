@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.functions.timestamps import parse_point_time
 
 # The ride-point record: field names and types, in record order.
 POINT_FIELDS = (
@@ -67,49 +66,72 @@ def _value_kind_ok(kind: Column, sql_type: str) -> Column:
     return kind.isin("STRING", "VOID")
 
 
-def check_line(value: Column) -> Column:
-    """Validate one line; returns ``struct<reason, point fields..., event_micros, local_text>``.
-
-    ``reason`` is NULL for a valid line. The point fields are filled only for
-    valid lines. Must be used in a plan analysed with
-    ``spark.sql.variant.allowDuplicateKeys=true`` (see
-    :func:`eventide.operators.lines.validate_lines`).
-    """
-    as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
-    single = (
-        as_array.isNotNull()
-        & F.try_variant_get(as_array, "$[1]", "variant").isNull()
-        & as_member.isNotNull()
-    )
-    element = F.try_variant_get(as_array, "$[0]", "variant")
-    fields = F.try_variant_get(element, "$", "map<string,variant>")
-    keys = F.map_keys(fields)
+def parse_stage(value: Column) -> list[Column]:
+    """First stage: blank test and the two strict parses (``_blank``, ``_array``, ``_member_ok``)."""
+    return [
+        (value.isNull() | value.rlike(_JSON_BLANK)).alias("_blank"),
+        F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).alias("_array"),
+        F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull().alias("_member_ok"),
+    ]
+
+
+def field_stage() -> list[Column]:
+    """Second stage: exactly one value (``_single``) and its key/value map (``_fields``)."""
+    arr = F.col("_array")
+    return [
+        F.col("_blank"),
+        (
+            arr.isNotNull()
+            & F.try_variant_get(arr, "$[1]", "variant").isNull()
+            & F.col("_member_ok")
+        ).alias("_single"),
+        F.try_variant_get(arr, "$[0]", "map<string,variant>").alias("_fields"),
+    ]
+
+
+def value_stage() -> list[Column]:
+    """Third stage: key check, value kinds, typed values and the timestamp text."""
+    fields = F.col("_fields")
     required = F.array(*[F.lit(k) for k in POINT_KEYS])
-    kinds = {name: F.schema_of_variant(fields[name]) for name in POINT_KEYS}
+    keys = F.map_keys(fields)
     types_ok = None
     for name, sql_type in POINT_FIELDS:
-        ok = F.coalesce(_value_kind_ok(kinds[name], sql_type), F.lit(False))
+        ok = F.coalesce(_value_kind_ok(F.schema_of_variant(fields[name]), sql_type), F.lit(False))
         types_ok = ok if types_ok is None else types_ok & ok
-    timestamp_text = F.variant_get(fields["timestamp"], "$", "string")
-    parsed_time = parse_point_time(timestamp_text)
+    return [
+        F.col("_blank"),
+        F.col("_single"),
+        fields.isNotNull().alias("_object"),
+        (F.size(F.array_except(required, keys)) > 0).alias("_missing"),
+        (F.size(F.array_except(keys, required)) > 0).alias("_extra"),
+        types_ok.alias("_types_ok"),
+        *[
+            F.try_variant_get(fields[name], "$", sql_type).alias(f"_v_{name}")
+            for name, sql_type in POINT_FIELDS
+        ],
+    ]
+
+
+def reason_stage() -> list[Column]:
+    """Fourth stage, after the timestamp text is parsed: the first failing rule."""
     reason = (
-        F.when(value.isNull() | value.rlike(_JSON_BLANK), F.lit("blank"))
-        .when(~F.coalesce(single, F.lit(False)), F.lit("malformed_json"))
-        .when(fields.isNull(), F.lit("not_object"))
-        .when(F.size(F.array_except(required, keys)) > 0, F.lit("missing_key"))
-        .when(F.size(F.array_except(keys, required)) > 0, F.lit("extra_key"))
-        .when(~types_ok, F.lit("bad_type"))
-        .when(parsed_time.isNull(), F.lit("bad_timestamp"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(~F.coalesce(F.col("_single"), F.lit(False)), F.lit("malformed_json"))
+        .when(~F.col("_object"), F.lit("not_object"))
+        .when(F.col("_missing"), F.lit("missing_key"))
+        .when(F.col("_extra"), F.lit("extra_key"))
+        .when(~F.col("_types_ok"), F.lit("bad_type"))
+        .when(F.col("_t_micros").isNull(), F.lit("bad_timestamp"))
     )
-    valid = reason.isNull()
-    point = [
-        F.when(valid, F.variant_get(fields[name], "$", sql_type)).alias(name)
-        for name, sql_type in POINT_FIELDS
+    return [reason.alias("reason")]
+
+
+def output_columns() -> list[Column]:
+    """Last stage: ``reason``, the nine point fields, ``event_micros`` and ``local_text``."""
+    valid = F.col("reason").isNull()
+    return [
+        F.col("reason"),
+        *[F.when(valid, F.col(f"_v_{name}")).alias(name) for name in POINT_KEYS],
+        F.when(valid, F.col("_t_micros")).alias("event_micros"),
+        F.when(valid, F.col("_t_local")).alias("local_text"),
     ]
-    return F.struct(
-        reason.alias("reason"),
-        *point,
-        F.when(valid, parsed_time["micros"]).alias("event_micros"),
-        F.when(valid, parsed_time["local_text"]).alias("local_text"),
-    )

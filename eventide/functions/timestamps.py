@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shape of a valid point time (date, separator, time, fraction, offset).
@@ -43,77 +43,152 @@ _ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _int(col: Column) -> Column:
-    return col.cast("int")
+    # try_cast: common subexpressions may be evaluated before the shape guard.
+    return col.try_cast("int")
 
 
-def parse_point_time(text: Column) -> Column:
-    """Parse point-time text into ``struct<micros: bigint, local_text: string>``.
+def _is_sign(ch: Column) -> Column:
+    return (ch == "+") | (ch == "-")
 
-    Returns NULL for NULL or invalid text. ``micros`` is the instant in
-    microseconds since the epoch with the offset applied. ``local_text`` is
-    the wall clock at the text's own offset, ``yyyy-MM-ddTHH:mm:ss.ffffff``
-    with ``.000000`` dropped, followed by the offset as ``+HH:MM`` (``Z``
-    becomes ``+00:00``; no offset gives no suffix).
-    """
-    shaped = F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False))
-    date_part = F.substring(text, 1, 10)
-    clock_part = F.substring(text, 12, 8)
-    tail = F.substring(text, 20, 64)
-    year = _int(F.substring(text, 1, 4))
-    month = _int(F.substring(text, 6, 2))
-    day = _int(F.substring(text, 9, 2))
-    hour = _int(F.substring(text, 12, 2))
-    minute = _int(F.substring(text, 15, 2))
-    second = _int(F.substring(text, 18, 2))
-    fraction = F.regexp_extract(tail, r"^\.(\d+)", 1)
-    micros_digits = F.substring(F.rpad(fraction, 9, "0"), 1, 6)
-    offset = F.regexp_extract(tail, r"(Z|[+-]\d{2}:?\d{2})\z", 1)
-    offset_digits = F.regexp_replace(offset, r"[^0-9]", "")
-    offset_hours = _int(F.substring(offset_digits, 1, 2))
-    offset_minutes = _int(F.substring(offset_digits, 3, 2))
-    no_offset = (offset == "") | (offset == "Z")
-    offset_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = F.when(no_offset, F.lit(0)).otherwise(
-        offset_sign * (offset_hours * 3600 + offset_minutes * 60)
+
+def _leap(year: Column) -> Column:
+    return ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (
+        F.pmod(year, F.lit(400)) == 0
     )
-    calendar_day = F.try_make_timestamp_ntz(
-        year, month, day, F.lit(0), F.lit(0), F.lit(0)
+
+
+def _days_in_month(year: Column, month: Column) -> Column:
+    return (
+        F.when(month == 2, F.when(_leap(year), F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
     )
-    in_range = (
-        (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-        & (no_offset | ((offset_hours <= 23) & (offset_minutes <= 59)))
-        & calendar_day.isNotNull()
+
+
+def _days_from_civil(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date (integer arithmetic only)."""
+    y = year.cast("long") - F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))
+    era = (y - F.pmod(y, F.lit(400))) / 400
+    era = era.cast("long")
+    year_of_era = y - era * 400
+    shifted_month = F.when(month > 2, month - 3).otherwise(month + 9)
+    day_of_year = ((shifted_month * 153 + 2) / 5).cast("long") + day - 1
+    day_of_era = (
+        year_of_era * 365
+        + (year_of_era / 4).cast("long")
+        - (year_of_era / 100).cast("long")
+        + day_of_year
     )
-    day_number = F.unix_date(calendar_day.cast("date")).cast("long")
-    micros = (
-        day_number * MICROS_PER_DAY
-        + (hour.cast("long") * 3600 + minute * 60 + second - offset_seconds)
-        * MICROS_PER_SECOND
-        + micros_digits.cast("long")
+    return era * 146097 + day_of_era - 719468
+
+
+def point_time_stages(text: Column) -> list[list[tuple[str, Column]]]:
+    """Staged columns that parse point-time text; see :func:`with_point_time`.
+
+    Each inner list is one projection. Every later stage refers to earlier
+    results by name, so each part of the text is extracted once.
+    """
+    t = text
+    length = F.length(t)
+    stage1 = [
+        ("_pt_shaped", F.coalesce(t.rlike(TIMESTAMP_PATTERN), F.lit(False))),
+        ("_pt_year", _int(F.substring(t, 1, 4))),
+        ("_pt_month", _int(F.substring(t, 6, 2))),
+        ("_pt_day", _int(F.substring(t, 9, 2))),
+        ("_pt_clock", (
+            _int(F.substring(t, 12, 2)).cast("long") * 3600
+            + _int(F.substring(t, 15, 2)) * 60
+            + _int(F.substring(t, 18, 2))
+        )),
+        ("_pt_clock_ok", (
+            (_int(F.substring(t, 12, 2)) <= 23)
+            & (_int(F.substring(t, 15, 2)) <= 59)
+            & (_int(F.substring(t, 18, 2)) <= 59)
+        )),
+        ("_pt_head", F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 8))),
+        # The offset is the tail: Z, a 6-character +HH:MM or a 5-character +HHMM.
+        ("_pt_offset", (
+            F.when(F.substring(t, -1, 1) == "Z", F.lit("Z"))
+            .when((length >= 25) & _is_sign(F.substring(t, -6, 1)), F.substring(t, -6, 6))
+            .when((length >= 24) & _is_sign(F.substring(t, -5, 1)), F.substring(t, -5, 5))
+            .otherwise(F.lit(""))
+        )),
+        ("_pt_length", length),
+    ]
+    offset = F.col("_pt_offset")
+    numeric = F.regexp_replace(offset, ":", "")
+    stage2 = [
+        ("_pt_micros_digits", F.substring(F.rpad(
+            F.substring(text, 21, F.greatest(F.col("_pt_length") - 20 - F.length(offset), F.lit(0))),
+            9, "0"), 1, 6)),
+        ("_pt_offset_sign", F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))),
+        ("_pt_offset_hours", _int(F.substring(numeric, 2, 2))),
+        ("_pt_offset_minutes", _int(F.substring(numeric, 4, 2))),
+        ("_pt_date_ok", (
+            (F.col("_pt_month") >= 1) & (F.col("_pt_month") <= 12) & (F.col("_pt_day") >= 1)
+            & (F.col("_pt_day") <= _days_in_month(F.col("_pt_year"), F.col("_pt_month")))
+        )),
+        ("_pt_days", _days_from_civil(F.col("_pt_year"), F.col("_pt_month"), F.col("_pt_day"))),
+    ]
+    plain = (offset == "") | (offset == "Z")
+    offset_seconds = F.when(plain, F.lit(0)).otherwise(
+        F.col("_pt_offset_sign") * (F.col("_pt_offset_hours") * 3600 + F.col("_pt_offset_minutes") * 60)
     )
     offset_text = (
-        F.when(offset == "", F.lit(""))
-        .when(offset == "Z", F.lit("+00:00"))
-        .otherwise(
-            F.concat(
-                F.substring(offset, 1, 1),
-                F.substring(offset_digits, 1, 2),
-                F.lit(":"),
-                F.substring(offset_digits, 3, 2),
-            )
+        F.when(offset == "Z", F.lit("+00:00"))
+        .when(offset == "", F.lit(""))
+        .otherwise(F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(numeric, 4, 2)))
+    )
+    valid = (
+        F.col("_pt_shaped")
+        & F.coalesce(
+            F.col("_pt_date_ok")
+            & F.col("_pt_clock_ok")
+            & (plain | ((F.col("_pt_offset_hours") <= 23) & (F.col("_pt_offset_minutes") <= 59))),
+            F.lit(False),
         )
     )
-    fraction_text = F.when(micros_digits == "000000", F.lit("")).otherwise(
-        F.concat(F.lit("."), micros_digits)
+    digits = F.col("_pt_micros_digits")
+    micros = (
+        F.col("_pt_days") * MICROS_PER_DAY
+        + (F.col("_pt_clock") - offset_seconds) * MICROS_PER_SECOND
+        + digits.try_cast("long")
+    )
+    local_text = F.concat(
+        F.col("_pt_head"),
+        F.when(digits == "000000", F.lit("")).otherwise(F.concat(F.lit("."), digits)),
+        offset_text,
     )
-    local_text = F.concat(date_part, F.lit("T"), clock_part, fraction_text, offset_text)
-    # Guard every derived value with the shape test so that junk text never
-    # reaches the arithmetic.
-    return F.when(
-        shaped & F.coalesce(in_range, F.lit(False)),
-        F.struct(micros.alias("micros"), local_text.alias("local_text")),
+    stage3 = [
+        ("_pt_micros", F.when(valid, micros)),
+        ("_pt_local", F.when(valid, local_text)),
+    ]
+    return [stage1, stage2, stage3]
+
+
+def with_point_time(
+    df: DataFrame,
+    text_col: str = "timestamp",
+    micros_col: str = "event_micros",
+    local_col: str = "local_text",
+) -> DataFrame:
+    """Add ``micros_col`` (instant, microseconds) and ``local_col`` parsed from ``text_col``.
+
+    Both are NULL for NULL or invalid text. ``local_col`` is the wall clock at
+    the text's own offset, ``yyyy-MM-ddTHH:mm:ss.ffffff`` with ``.000000``
+    dropped, then the offset as ``+HH:MM`` (``Z`` becomes ``+00:00``; no
+    offset gives no suffix). One regular expression checks the shape; every
+    part then sits at a known position, so the rest is substrings and integer
+    arithmetic, computed in stages so that each part is extracted once.
+    """
+    keep = [F.col(c) for c in df.columns if c not in (micros_col, local_col)]
+    out = df
+    added: list[str] = []
+    for stage in point_time_stages(F.col(text_col)):
+        out = out.select(*keep, *[F.col(n) for n in added], *[c.alias(n) for n, c in stage])
+        added += [n for n, _ in stage]
+    return out.select(
+        *keep, F.col("_pt_micros").alias(micros_col), F.col("_pt_local").alias(local_col)
     )
 
 

@@ -14,8 +14,8 @@ from eventide.functions.timestamps import (
     FALLBACK_MICROS,
     FALLBACK_TEXT,
     micros_to_timestamp,
-    parse_point_time,
     utc_text,
+    with_point_time,
 )
 from eventide.operators.audit import audit_instant, audit_window
 from eventide.operators.counters import timestamp_quality
@@ -114,22 +114,20 @@ def arrival_window_summary(
 
 def timestamp_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: ``correct_timestamps`` and ``wrong_timestamps`` over all feed rows."""
-    ts = read_table(spark, tables_dir, RIDE_POINTS).select("timestamp")
-    parsed = parse_point_time(F.col("timestamp"))
-    return ts.agg(*timestamp_quality(parsed["micros"]))
+    ts = with_point_time(read_table(spark, tables_dir, RIDE_POINTS).select("timestamp"))
+    return ts.agg(*timestamp_quality(F.col("event_micros")))
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row's timestamp parsed: instant, local and UTC renderings, lenient time."""
-    rows = read_table(spark, tables_dir, RIDE_POINTS).select("msg_id", "timestamp")
-    parsed = parse_point_time(F.col("timestamp"))
-    return rows.withColumn("_p", parsed).select(
+    rows = with_point_time(read_table(spark, tables_dir, RIDE_POINTS).select("msg_id", "timestamp"))
+    return rows.select(
         "msg_id",
         "timestamp",
-        F.col("_p.micros").alias("event_micros"),
-        F.col("_p.local_text").alias("local_text"),
-        F.when(F.col("_p").isNotNull(), utc_text(F.col("_p.micros"))).alias("utc_text"),
-        micros_to_timestamp(F.coalesce(F.col("_p.micros"), F.lit(FALLBACK_MICROS))).alias(
+        "event_micros",
+        "local_text",
+        F.when(F.col("event_micros").isNotNull(), utc_text(F.col("event_micros"))).alias("utc_text"),
+        micros_to_timestamp(F.coalesce(F.col("event_micros"), F.lit(FALLBACK_MICROS))).alias(
             "lenient_time"
         ),
     )
@@ -142,10 +140,11 @@ def audit_ride_points(
     max_micros: int | None = None,
 ) -> DataFrame:
     """Flag feed points whose timestamp is missing, unreadable or outside the bounds."""
-    rows = read_table(spark, tables_dir, RIDE_POINTS).select("msg_id", "ride_id", "timestamp")
-    micros = parse_point_time(F.col("timestamp"))["micros"]
+    rows = with_point_time(
+        read_table(spark, tables_dir, RIDE_POINTS).select("msg_id", "ride_id", "timestamp")
+    )
     audit = audit_instant(F.col("event_micros"), min_micros, max_micros)
-    return rows.select("msg_id", "ride_id", micros.alias("event_micros")).select(
+    return rows.select(
         "msg_id",
         "ride_id",
         "event_micros",

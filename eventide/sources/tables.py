@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from eventide.functions.timestamps import (
     MICROS_PER_SECOND,
     ntz_micros,
-    parse_point_time,
     utc_text,
+    with_point_time,
 )
 
 # Offset used to write adapted event times: four hours behind UTC.
@@ -30,6 +30,35 @@ EVENT_OFFSET_SECONDS = -4 * 3600
 
 POINT_COLUMNS = ("ride_id", "point_idx", "event_micros", "local_text", "ride_status")
 
+# Typed ride feed, one row per delivered message.
+RIDE_POINTS_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("ride_id", T.StringType()),
+        T.StructField("point_idx", T.LongType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("meter_reading", T.DoubleType()),
+        T.StructField("meter_increment", T.DoubleType()),
+        T.StructField("ride_status", T.StringType()),
+        T.StructField("passenger_count", T.LongType()),
+        T.StructField("publish_time", T.TimestampType()),
+    ]
+)
+
+# Shared user-activity table.
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -40,16 +69,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def with_point_time(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
-    """Add ``event_micros`` and ``local_text`` parsed from the point-time text (NULL if invalid)."""
-    parsed = parse_point_time(F.col(text_col))
-    return df.withColumn("_parsed", parsed).select(
-        "*",
-        F.col("_parsed.micros").alias("event_micros"),
-        F.col("_parsed.local_text").alias("local_text"),
-    ).drop("_parsed")
-
-
 def feed_points(ride_points: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ride points from the typed feed table, invalid times included (NULL ``event_micros``)."""
     cols = ["ride_id", "point_idx", "timestamp", "ride_status", *keep]
