@@ -10,8 +10,9 @@ stays inside whole-stage code generation and never reaches a Python worker.
 Accepted text: ``YYYY-MM-DD``, ``T`` or one space, ``HH:MM:SS``, an optional
 fraction of 1 to 9 digits (truncated to microseconds), and an optional offset
 ``Z``, ``+HH:MM``/``-HH:MM`` or ``+HHMM``/``-HHMM``. Text without an offset is
-read as UTC. The calendar date must exist; hours, minutes and seconds must be
-in range. Anything else is invalid and parses to NULL.
+read as UTC. The calendar date must exist, the clock must be in range
+(hours to 23, no leap second) and an offset may be at most 18 hours. Anything
+else is invalid and parses to NULL.
 
 Rendering never depends on the session time zone: instants are turned into
 ``timestamp_ntz`` values holding the UTC wall clock before formatting.
@@ -40,130 +41,54 @@ FALLBACK_MICROS = int(FALLBACK_TIME.timestamp()) * MICROS_PER_SECOND
 FALLBACK_TEXT = "1979-02-04T00:00:00"
 
 _ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
-def _int(col: Column) -> Column:
-    # try_cast: common subexpressions may be evaluated before the shape guard.
-    return col.try_cast("int")
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _is_sign(ch: Column) -> Column:
     return (ch == "+") | (ch == "-")
 
 
-def _leap(year: Column) -> Column:
-    return ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (
-        F.pmod(year, F.lit(400)) == 0
-    )
-
+def point_time_columns(text: Column) -> tuple[Column, Column, Column]:
+    """``(micros, local_text, valid)`` parsed from point-time text.
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    return (
-        F.when(month == 2, F.when(_leap(year), F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
+    One regular expression checks the shape. Every part then sits at a known
+    position: the offset is the tail (``Z``, a 6-character ``+HH:MM`` or a
+    5-character ``+HHMM``), and Spark's own string-to-timestamp cast checks
+    the calendar date, the clock and the offset. Text with an offset is cast
+    as an instant; text without one as a wall clock, read as UTC. The
+    expressions share the offset, which code generation evaluates once.
+    """
+    length = F.length(text)
+    shaped = F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False))
+    offset = (
+        F.when(F.substring(text, -1, 1) == "Z", F.lit("Z"))
+        .when((length >= 25) & _is_sign(F.substring(text, -6, 1)), F.substring(text, -6, 6))
+        .when((length >= 24) & _is_sign(F.substring(text, -5, 1)), F.substring(text, -5, 5))
+        .otherwise(F.lit(""))
     )
-
-
-def _days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date (integer arithmetic only)."""
-    y = year.cast("long") - F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))
-    era = (y - F.pmod(y, F.lit(400))) / 400
-    era = era.cast("long")
-    year_of_era = y - era * 400
-    shifted_month = F.when(month > 2, month - 3).otherwise(month + 9)
-    day_of_year = ((shifted_month * 153 + 2) / 5).cast("long") + day - 1
-    day_of_era = (
-        year_of_era * 365
-        + (year_of_era / 4).cast("long")
-        - (year_of_era / 100).cast("long")
-        + day_of_year
+    instant = F.when(offset == "", ntz_micros(text.try_cast("timestamp_ntz"))).otherwise(
+        F.unix_micros(text.try_cast("timestamp"))
     )
-    return era * 146097 + day_of_era - 719468
-
-
-def point_time_stages(text: Column) -> list[list[tuple[str, Column]]]:
-    """Staged columns that parse point-time text; see :func:`with_point_time`.
-
-    Each inner list is one projection. Every later stage refers to earlier
-    results by name, so each part of the text is extracted once.
-    """
-    t = text
-    length = F.length(t)
-    stage1 = [
-        ("_pt_shaped", F.coalesce(t.rlike(TIMESTAMP_PATTERN), F.lit(False))),
-        ("_pt_year", _int(F.substring(t, 1, 4))),
-        ("_pt_month", _int(F.substring(t, 6, 2))),
-        ("_pt_day", _int(F.substring(t, 9, 2))),
-        ("_pt_clock", (
-            _int(F.substring(t, 12, 2)).cast("long") * 3600
-            + _int(F.substring(t, 15, 2)) * 60
-            + _int(F.substring(t, 18, 2))
-        )),
-        ("_pt_clock_ok", (
-            (_int(F.substring(t, 12, 2)) <= 23)
-            & (_int(F.substring(t, 15, 2)) <= 59)
-            & (_int(F.substring(t, 18, 2)) <= 59)
-        )),
-        ("_pt_head", F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 8))),
-        # The offset is the tail: Z, a 6-character +HH:MM or a 5-character +HHMM.
-        ("_pt_offset", (
-            F.when(F.substring(t, -1, 1) == "Z", F.lit("Z"))
-            .when((length >= 25) & _is_sign(F.substring(t, -6, 1)), F.substring(t, -6, 6))
-            .when((length >= 24) & _is_sign(F.substring(t, -5, 1)), F.substring(t, -5, 5))
-            .otherwise(F.lit(""))
-        )),
-        ("_pt_length", length),
-    ]
-    offset = F.col("_pt_offset")
-    numeric = F.regexp_replace(offset, ":", "")
-    stage2 = [
-        ("_pt_micros_digits", F.substring(F.rpad(
-            F.substring(text, 21, F.greatest(F.col("_pt_length") - 20 - F.length(offset), F.lit(0))),
-            9, "0"), 1, 6)),
-        ("_pt_offset_sign", F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))),
-        ("_pt_offset_hours", _int(F.substring(numeric, 2, 2))),
-        ("_pt_offset_minutes", _int(F.substring(numeric, 4, 2))),
-        ("_pt_date_ok", (
-            (F.col("_pt_month") >= 1) & (F.col("_pt_month") <= 12) & (F.col("_pt_day") >= 1)
-            & (F.col("_pt_day") <= _days_in_month(F.col("_pt_year"), F.col("_pt_month")))
-        )),
-        ("_pt_days", _days_from_civil(F.col("_pt_year"), F.col("_pt_month"), F.col("_pt_day"))),
-    ]
-    plain = (offset == "") | (offset == "Z")
-    offset_seconds = F.when(plain, F.lit(0)).otherwise(
-        F.col("_pt_offset_sign") * (F.col("_pt_offset_hours") * 3600 + F.col("_pt_offset_minutes") * 60)
+    micros = F.when(shaped, instant)
+    digits = F.substring(
+        F.rpad(F.substring(text, 21, F.greatest(length - 20 - F.length(offset), F.lit(0))), 9, "0"),
+        1,
+        6,
     )
     offset_text = (
         F.when(offset == "Z", F.lit("+00:00"))
         .when(offset == "", F.lit(""))
-        .otherwise(F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(numeric, 4, 2)))
-    )
-    valid = (
-        F.col("_pt_shaped")
-        & F.coalesce(
-            F.col("_pt_date_ok")
-            & F.col("_pt_clock_ok")
-            & (plain | ((F.col("_pt_offset_hours") <= 23) & (F.col("_pt_offset_minutes") <= 59))),
-            F.lit(False),
-        )
-    )
-    digits = F.col("_pt_micros_digits")
-    micros = (
-        F.col("_pt_days") * MICROS_PER_DAY
-        + (F.col("_pt_clock") - offset_seconds) * MICROS_PER_SECOND
-        + digits.try_cast("long")
+        .otherwise(F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(offset, -2, 2)))
     )
     local_text = F.concat(
-        F.col("_pt_head"),
+        F.substring(text, 1, 10),
+        F.lit("T"),
+        F.substring(text, 12, 8),
         F.when(digits == "000000", F.lit("")).otherwise(F.concat(F.lit("."), digits)),
         offset_text,
     )
-    stage3 = [
-        ("_pt_micros", F.when(valid, micros)),
-        ("_pt_local", F.when(valid, local_text)),
-    ]
-    return [stage1, stage2, stage3]
+    valid = micros.isNotNull()
+    return micros, F.when(valid, local_text), valid
 
 
 def with_point_time(
@@ -171,28 +96,19 @@ def with_point_time(
     text_col: str = "timestamp",
     micros_col: str = "event_micros",
     local_col: str = "local_text",
+    valid_col: str = "time_ok",
 ) -> DataFrame:
-    """Add ``micros_col`` (instant, microseconds) and ``local_col`` parsed from ``text_col``.
-
-    Both are NULL for NULL or invalid text. ``local_col`` is the wall clock at
-    the text's own offset, ``yyyy-MM-ddTHH:mm:ss.ffffff`` with ``.000000``
-    dropped, then the offset as ``+HH:MM`` (``Z`` becomes ``+00:00``; no
-    offset gives no suffix). One regular expression checks the shape; every
-    part then sits at a known position, so the rest is substrings and integer
-    arithmetic, computed in stages so that each part is extracted once.
-    """
-    keep = [F.col(c) for c in df.columns if c not in (micros_col, local_col)]
-    out = df
-    added: list[str] = []
-    for stage in point_time_stages(F.col(text_col)):
-        out = out.select(*keep, *[F.col(n) for n in added], *[c.alias(n) for n, c in stage])
-        added += [n for n, _ in stage]
-    return out.select(
-        *keep, F.col("_pt_micros").alias(micros_col), F.col("_pt_local").alias(local_col)
-    )
-
+    """Add ``micros_col`` (instant, microseconds), ``local_col`` and ``valid_col`` from ``text_col``.
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    ``micros_col`` and ``local_col`` are NULL for NULL or invalid text.
+    ``local_col`` is the wall clock at the text's own offset,
+    ``yyyy-MM-ddTHH:mm:ss.ffffff`` with ``.000000`` dropped, then the offset
+    as ``+HH:MM`` (``Z`` becomes ``+00:00``; no offset gives no suffix).
+    ``valid_col`` is true exactly when the text is valid.
+    """
+    keep = [F.col(c) for c in df.columns if c not in (micros_col, local_col, valid_col)]
+    micros, local, valid = point_time_columns(F.col(text_col))
+    return df.select(*keep, micros.alias(micros_col), local.alias(local_col), valid.alias(valid_col))
 
 
 def _epoch_ntz() -> Column:
@@ -218,13 +134,3 @@ def utc_text(micros: Column) -> Column:
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a ``timestamp_ntz`` wall clock read as UTC."""
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
-
-
-def lenient_micros(parsed: Column) -> Column:
-    """The parsed instant, or the 1979-02-04T00:00:00 UTC fallback when invalid."""
-    return F.coalesce(parsed["micros"], F.lit(FALLBACK_MICROS))
-
-
-def lenient_local_text(parsed: Column) -> Column:
-    """The parsed local rendering, or ``1979-02-04T00:00:00`` when invalid."""
-    return F.coalesce(parsed["local_text"], F.lit(FALLBACK_TEXT))

@@ -30,7 +30,8 @@ shaped AS (
 ), parsed AS (
   SELECT *,
     CASE WHEN _ok AND _d IS NOT NULL AND _hh <= 23 AND _mi <= 59 AND _ss <= 59
-          AND (_offd = '' OR (CAST(substr(_offd, 2, 2) AS INT) <= 23 AND CAST(substr(_offd, 4, 2) AS INT) <= 59))
+          AND (_offd = '' OR (CAST(substr(_offd, 2, 2) AS INT) * 60 + CAST(substr(_offd, 4, 2) AS INT) <= 1080
+                              AND CAST(substr(_offd, 4, 2) AS INT) <= 59))
       THEN date_diff('day', DATE '1970-01-01', _d) * 86400000000
          + (_hh * 3600 + _mi * 60 + _ss
             - CASE WHEN _offd = '' THEN 0

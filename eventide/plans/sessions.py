@@ -27,6 +27,8 @@ from eventide.operators.summary import summary_projection
 
 def timed(points: DataFrame) -> DataFrame:
     """Points with a readable time; the others cannot be placed in a window."""
+    if "time_ok" in points.columns:
+        return points.where(F.col("time_ok"))
     return points.where(F.col("event_micros").isNotNull())
 
 
