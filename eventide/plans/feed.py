@@ -33,13 +33,15 @@ from eventide.plans.sessions import (
     session_summary,
     timed,
 )
-from eventide.sources.tables import feed_points, read_table
+from eventide.sources.tables import feed_points, read_table, spread
 
 RIDE_POINTS = "ride_points"
 
 
 def _points(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return feed_points(read_table(spark, tables_dir, RIDE_POINTS), keep)
+    cols = ["ride_id", "point_idx", "timestamp", "ride_status", *keep]
+    table = read_table(spark, tables_dir, RIDE_POINTS).select(*dict.fromkeys(cols))
+    return feed_points(spread(table), keep)
 
 
 def ride_point_sessions(

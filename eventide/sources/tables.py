@@ -69,6 +69,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy parsing.
+
+    Large inputs already arrive in many partitions and pass unchanged; an
+    input read as fewer partitions than the cluster has cores is split
+    round-robin, which costs one small shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_points(ride_points: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ride points from the typed feed table, invalid times included (NULL ``event_micros``)."""
     cols = ["ride_id", "point_idx", "timestamp", "ride_status", *keep]
