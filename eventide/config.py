@@ -16,9 +16,10 @@ only affect speed and how TIMESTAMP columns are displayed.
     methods stay interpreted and run several times slower. Pass it in
     ``spark.driver.extraJavaOptions`` and ``spark.executor.extraJavaOptions``.
 ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
-    Streaming session aggregation merges the sessions of each input
-    partition before the shuffle, so a busy key ships a few partial
-    sessions per task instead of every point.
+    Kept off. Merging each partition's sessions before the shuffle would
+    ship fewer rows for a busy key, but the late-data check then applies to
+    the merged sessions: a row whose own window has closed is kept when it
+    falls inside an open session, which changes what counts as late.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "false",
 }
 
 
