@@ -36,7 +36,7 @@ while points ``gap - 1 us`` apart merge. Times are integer microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timestamps import MICROS_PER_SECOND, micros_to_timestamp
@@ -128,6 +128,56 @@ def sessionize(
     return stitched.select(key, "first_micros", "last_micros", "n", "first", "last")
 
 
+def assign_sessions(
+    points: DataFrame,
+    sessions: DataFrame,
+    key: str = "ride_id",
+    slice_seconds: float = DEFAULT_SLICE_SECONDS,
+    micros: str = "event_micros",
+) -> DataFrame:
+    """Tag every point with ``session_first`` and ``session_last`` of its session.
+
+    ``sessions`` holds ``key``, ``first_micros`` and ``last_micros`` as built
+    by :func:`sessionize` from the same points. No range join is needed:
+    within each ``(key, slice)`` group, session start markers and points are
+    sorted by time and every point takes the latest marker at or before it.
+    A session spanning several slices places a marker at the start of each
+    slice it covers, so the work per group is bounded by the slice, however
+    busy the key.
+    """
+    slice_micros = int(round(slice_seconds * MICROS_PER_SECOND))
+    first, last = F.col("first_micros"), F.col("last_micros")
+    spans = sessions.select(
+        F.col(key),
+        first.alias("session_first"),
+        last.alias("session_last"),
+        F.explode(
+            F.sequence(_slice_start(first, slice_micros), _slice_start(last, slice_micros), F.lit(slice_micros))
+        ).alias("_slice"),
+    )
+    markers = spans.select(
+        F.col(key),
+        "_slice",
+        F.greatest(F.col("session_first"), F.col("_slice")).alias("_at"),
+        F.lit(0).alias("_kind"),
+        "session_first",
+        "session_last",
+    )
+    tagged = points.withColumn("_slice", _slice_start(F.col(micros), slice_micros)).withColumn(
+        "_at", F.col(micros)
+    ).withColumn("_kind", F.lit(1))
+    merged = tagged.unionByName(markers, allowMissingColumns=True)
+    order = Window.partitionBy(key, "_slice").orderBy("_at", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    filled = merged.select(
+        *[F.col(c) for c in merged.columns if c not in ("session_first", "session_last")],
+        F.last("session_first", ignorenulls=True).over(order).alias("session_first"),
+        F.last("session_last", ignorenulls=True).over(order).alias("session_last"),
+    )
+    return filled.where(F.col("_kind") == 1).drop("_slice", "_at", "_kind")
+
+
 def fixed_windows(
     points: DataFrame,
     key: str = "ride_id",

@@ -23,6 +23,7 @@ from eventide.operators.sessions import (
     DEFAULT_GAP_SECONDS,
     DEFAULT_SLICE_SECONDS,
     FIXED_WINDOW_SECONDS,
+    assign_sessions,
     gap_micros,
     sessionize,
 )
@@ -181,3 +182,31 @@ def audit_session_windows(
         audit["suspicious"].alias("window_suspicious"),
         audit["last_instant_time"].alias("last_instant"),
     )
+
+
+def session_points(
+    spark: SparkSession,
+    tables_dir: str,
+    gap_seconds: float = DEFAULT_GAP_SECONDS,
+    slice_seconds: float = DEFAULT_SLICE_SECONDS,
+) -> DataFrame:
+    """Every feed point with a valid time, tagged with the bounds of its ride session.
+
+    The flat form of "all points of a session": one row per point (repeats
+    included) with ``window_start`` and ``window_end`` of the session it
+    belongs to, so a session's points can be read back by joining or
+    filtering on the bounds without ever collecting them into one list.
+    """
+    gap = gap_micros(gap_seconds)
+    points = timed(_points(spark, tables_dir, keep=("msg_id",)))
+    sessions = sessionize(points, gap_seconds=gap_seconds, slice_seconds=slice_seconds)
+    tagged = assign_sessions(points, sessions, slice_seconds=slice_seconds)
+    return tagged.select(
+        "msg_id",
+        "ride_id",
+        "point_idx",
+        "ride_status",
+        micros_to_timestamp(F.col("event_micros")).alias("event_time"),
+        micros_to_timestamp(F.col("session_first")).alias("window_start"),
+        micros_to_timestamp(F.col("session_last") + F.lit(gap)).alias("window_end"),
+    )

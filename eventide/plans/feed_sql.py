@@ -170,3 +170,22 @@ SELECT msg_id, ride_id, _us AS event_micros, _us IS NULL AS timestamp_missing,
   CASE WHEN _us BETWEEN 1672531200000000 AND 1703980800000000 THEN {_utc('_us')} END AS rfc3339
 FROM timed
 """
+
+SESSION_POINTS_SQL = f"""
+{_FEED_SOURCE},
+points AS (SELECT msg_id, ride_id, point_idx, ride_status, _us FROM timed WHERE _us IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN _us - lag(_us) OVER (PARTITION BY ride_id ORDER BY _us) < 480000000
+                 THEN 0 ELSE 1 END AS _opens
+  FROM points
+),
+numbered AS (
+  SELECT *, sum(_opens) OVER (PARTITION BY ride_id ORDER BY _us
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _sid
+  FROM flagged
+)
+SELECT msg_id, ride_id, point_idx, ride_status, make_timestamp(_us) AS event_time,
+  make_timestamp(min(_us) OVER (PARTITION BY ride_id, _sid)) AS window_start,
+  make_timestamp(max(_us) OVER (PARTITION BY ride_id, _sid) + 480000000) AS window_end
+FROM numbered
+"""
