@@ -226,3 +226,10 @@ def test_sessionize_output_has_no_point_lists(spark):
     pts = _points_df(spark, [("1", 0, "1970-01-01T00:00:00Z", "a")])
     plan = sessionize(pts.where("time_ok"))._jdf.queryExecution().executedPlan().toString()
     assert "collect_list" not in plan and "PythonUDF" not in plan and "ArrowEval" not in plan
+
+
+def test_key_points_pairs_records_with_their_key(spark):
+    from eventide.operators.lines import key_points
+
+    pts = spark.createDataFrame([("1", 5), ("2", 6)], "ride_id string, point_idx bigint")
+    assert sorted((r.key, r.point.point_idx) for r in key_points(pts).collect()) == [("1", 5), ("2", 6)]
