@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators.sessions import DEFAULT_GAP_SECONDS, DEFAULT_SLICE_SECONDS
 from eventide.plans.sessions import session_summary
-from eventide.sources.tables import event_points, read_table
+from eventide.sources.tables import event_points, read_table, spread
 
 EVENTS = "events"
 SIX_HOURS_SECONDS = 6 * 3600
@@ -24,7 +24,7 @@ def event_sessions(
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """One summary row per user session at ``gap_seconds`` of inactivity (480 s by default)."""
-    events = read_table(spark, tables_dir, EVENTS).select("event_id", "ts", "user_id", "event_type")
+    events = spread(read_table(spark, tables_dir, EVENTS).select("event_id", "ts", "user_id", "event_type"))
     return session_summary(event_points(events), gap_seconds, slice_seconds)
 
 
