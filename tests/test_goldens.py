@@ -233,3 +233,20 @@ def test_key_points_pairs_records_with_their_key(spark):
 
     pts = spark.createDataFrame([("1", 5), ("2", 6)], "ride_id string, point_idx bigint")
     assert sorted((r.key, r.point.point_idx) for r in key_points(pts).collect()) == [("1", 5), ("2", 6)]
+
+
+def test_left_out_rows_are_reported_through_an_observation(spark, data_root):
+    import os
+
+    from pyspark.sql import Observation
+
+    from eventide.plans import feed
+
+    tables = os.path.join(data_root, "sf0.01")
+    seen = Observation("time_quality")
+    feed.ride_point_sessions(spark, tables, observation=seen).write.format("noop").mode("overwrite").save()
+    counters = feed.timestamp_counters(spark, tables).first().asDict()
+    assert seen.get == counters
+    arrival = Observation("arrival_quality")
+    feed.arrival_window_summary(spark, tables, observation=arrival).write.format("noop").mode("overwrite").save()
+    assert arrival.get == counters
