@@ -1,0 +1 @@
+"""Column expressions for point times, JSON lines and pane labels."""

@@ -33,7 +33,6 @@ TIMESTAMP_PATTERN = (
 )
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Fallback instant for unreadable payload times: 1979-02-04T00:00:00 UTC.
 FALLBACK_TIME = _dt.datetime(1979, 2, 4, 0, 0, 0, tzinfo=_dt.timezone.utc)

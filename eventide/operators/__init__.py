@@ -1,0 +1 @@
+"""DataFrame operators: sessions, windows, summaries, validation, audits and counters."""

@@ -1,0 +1 @@
+"""Table readers, adapters to ride points, and NDJSON folders in and out."""

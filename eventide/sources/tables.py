@@ -28,8 +28,6 @@ from eventide.functions.timestamps import (
 EVENT_OFFSET_TEXT = "-04:00"
 EVENT_OFFSET_SECONDS = -4 * 3600
 
-POINT_COLUMNS = ("ride_id", "point_idx", "event_micros", "local_text", "ride_status")
-
 # Typed ride feed, one row per delivered message.
 RIDE_POINTS_SCHEMA = T.StructType(
     [

@@ -1,0 +1 @@
+"""Structured Streaming session and window jobs with restartable side outputs."""
