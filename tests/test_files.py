@@ -95,3 +95,9 @@ def test_land_ride_lines_types_and_quarantine(spark, scratch_dir):
     row = spark.read.parquet(os.path.join(scratch_dir, "t")).first()
     assert (row.file_name, row.line_no, row.meter_reading, row.timestamp) == ("f.ndjson", 1, 0.0, "2023-04-21T12:17:00-0400")
     assert row.event_time.timestamp() == 1682093820.0
+
+
+def test_line_numbering_never_shuffles_the_lines(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "in", "f.ndjson"), ["a", "b", "c"])
+    plan = read_lines(spark, os.path.join(scratch_dir, "in"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
