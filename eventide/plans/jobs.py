@@ -12,7 +12,8 @@
 
 Both jobs produce two outputs from one validation pass: the validated lines
 are persisted (and recomputed from the files if an executor is lost) while
-the outputs are written, then released.
+the outputs are written, then released. Only rejected lines keep their raw
+text in that cache; valid lines keep their typed fields.
 """
 
 from __future__ import annotations
@@ -47,7 +48,12 @@ class JobReport:
 
 
 def _validated(spark: SparkSession, input_path: str) -> DataFrame:
-    return validate_lines(read_lines(spark, input_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Validated lines, cached for the two outputs; the raw text is kept for rejects only."""
+    validated = validate_lines(read_lines(spark, input_path))
+    slim = validated.withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
+    )
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _first_invalid(validated: DataFrame) -> str | None:
