@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timestamps import (
     FALLBACK_MICROS,
     FALLBACK_TEXT,
+    micros_to_ntz,
     micros_to_timestamp,
     utc_text,
     with_point_time,
@@ -210,3 +211,39 @@ def session_points(
         micros_to_timestamp(F.col("session_first")).alias("window_start"),
         micros_to_timestamp(F.col("session_last") + F.lit(gap)).alias("window_end"),
     )
+
+
+# Rank accuracy of the duration percentiles: rank error at most 1/accuracy of the day's sessions.
+PERCENTILE_ACCURACY = 10_000
+
+
+def daily_session_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    gap_seconds: float = DEFAULT_GAP_SECONDS,
+    slice_seconds: float = DEFAULT_SLICE_SECONDS,
+) -> DataFrame:
+    """Session KPIs per UTC day of session start: sessions, points, rides and duration spread.
+
+    Returns ``day, sessions, points, rides, mean_duration, p50_duration,
+    p95_duration`` (durations in seconds).
+
+    ``p50_duration`` and ``p95_duration`` come from ``percentile_approx``,
+    whose state per day is bounded (rank error at most
+    1 / ``PERCENTILE_ACCURACY`` of the day's sessions) however many sessions
+    a day holds; the other columns are exact.
+    """
+    sessions = sessionize(
+        timed(_points(spark, tables_dir)), gap_seconds=gap_seconds, slice_seconds=slice_seconds
+    )
+    duration = (F.col("last_micros") - F.col("first_micros")).cast("double") / 1e6
+    day = micros_to_ntz(F.col("first_micros")).cast("date")
+    return sessions.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("n").cast("long").alias("points"),
+        # Distinct rides; a NULL ride id is one key, as everywhere in the jobs.
+        (F.count_distinct(F.col("ride_id")) + F.max(F.col("ride_id").isNull().cast("long"))).alias("rides"),
+        F.avg(duration).alias("mean_duration"),
+        F.percentile_approx(duration, 0.5, PERCENTILE_ACCURACY).alias("p50_duration"),
+        F.percentile_approx(duration, 0.95, PERCENTILE_ACCURACY).alias("p95_duration"),
+    )

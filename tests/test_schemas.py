@@ -22,6 +22,8 @@ SCHEMAS = [
     (feed.fixed_window_counts, "ride_id string, window_start timestamp, window_end timestamp, count bigint"),
     (feed.session_points, "msg_id bigint, ride_id string, point_idx bigint, ride_status string, "
                           "event_time timestamp, window_start timestamp, window_end timestamp"),
+    (feed.daily_session_stats, "day date, sessions bigint, points bigint, rides bigint, mean_duration double, "
+                               "p50_duration double, p95_duration double"),
     (feed.timestamp_counters, "correct_timestamps bigint, wrong_timestamps bigint"),
     (feed.normalize_timestamps, "msg_id bigint, timestamp string, event_micros bigint, local_text string, "
                                 "utc_text string, lenient_time timestamp"),
