@@ -14,8 +14,9 @@ read as UTC. The calendar date must exist, the clock must be in range
 (hours to 23, no leap second) and an offset may be at most 18 hours. Anything
 else is invalid and parses to NULL.
 
-Rendering never depends on the session time zone: instants are turned into
-``timestamp_ntz`` values holding the UTC wall clock before formatting.
+Rendering never depends on the session time zone: UTC text is assembled from
+integer arithmetic on the microseconds (a date from the day number and the
+clock from the remainder), never through zone conversions.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ FALLBACK_TIME = _dt.datetime(1979, 2, 4, 0, 0, 0, tzinfo=_dt.timezone.utc)
 FALLBACK_MICROS = int(FALLBACK_TIME.timestamp()) * MICROS_PER_SECOND
 FALLBACK_TEXT = "1979-02-04T00:00:00"
 
-_ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _is_sign(ch: Column) -> Column:
@@ -110,13 +109,52 @@ def with_point_time(
     return df.select(*keep, micros.alias(micros_col), local.alias(local_col), valid.alias(valid_col))
 
 
-def _epoch_ntz() -> Column:
-    return F.expr(_EPOCH_NTZ)
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
+
+def _floor_div(value: Column, divisor: int) -> Column:
+    """Exact floor division by a positive constant, in integers."""
+    return ((value - F.pmod(value, F.lit(divisor))) / divisor).cast("long")
+
+
+def _pad(value: Column, width: int) -> Column:
+    return F.lpad(value.cast("string"), width, "0")
+
+
+def utc_date(micros: Column) -> Column:
+    """UTC calendar date of an instant (integer arithmetic, no session time zone)."""
+    return F.date_from_unix_date(_floor_div(micros, MICROS_PER_DAY).cast("int"))
+
+
+def _utc_render(micros: Column, separator: str, drop_zero_fraction: bool) -> Column:
+    day = utc_date(micros)
+    clock = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    hours = _floor_div(clock, 3600 * MICROS_PER_SECOND)
+    minutes = F.pmod(_floor_div(clock, 60 * MICROS_PER_SECOND), F.lit(60))
+    seconds = F.pmod(_floor_div(clock, MICROS_PER_SECOND), F.lit(60))
+    fraction = F.pmod(clock, F.lit(MICROS_PER_SECOND))
+    fraction_text = F.concat(F.lit("."), _pad(fraction, 6))
+    if drop_zero_fraction:
+        fraction_text = F.when(fraction == 0, F.lit("")).otherwise(fraction_text)
+    return F.concat(
+        _pad(F.year(day), 4), F.lit("-"), _pad(F.month(day), 2), F.lit("-"), _pad(F.dayofmonth(day), 2),
+        F.lit(separator),
+        _pad(hours, 2), F.lit(":"), _pad(minutes, 2), F.lit(":"), _pad(seconds, 2),
+        fraction_text,
+    )
 
 
 def micros_to_ntz(micros: Column) -> Column:
     """Microseconds since the epoch as a ``timestamp_ntz`` holding the UTC wall clock."""
-    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
+    day = utc_date(micros)
+    clock = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    seconds = (F.pmod(clock, F.lit(60 * MICROS_PER_SECOND)).cast("decimal(18,0)") / MICROS_PER_SECOND)
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        _floor_div(clock, 3600 * MICROS_PER_SECOND).cast("int"),
+        F.pmod(_floor_div(clock, 60 * MICROS_PER_SECOND), F.lit(60)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
 
 
 def micros_to_timestamp(micros: Column) -> Column:
@@ -126,10 +164,18 @@ def micros_to_timestamp(micros: Column) -> Column:
 
 def utc_text(micros: Column) -> Column:
     """Render an instant as ``yyyy-MM-ddTHH:mm:ss.ffffffZ`` in UTC, ``.000000`` dropped."""
-    text = F.date_format(micros_to_ntz(micros), _ISO_MICROS)
-    return F.concat(F.regexp_replace(text, r"\.000000$", ""), F.lit("Z"))
+    return F.concat(_utc_render(micros, "T", drop_zero_fraction=True), F.lit("Z"))
+
+
+def utc_clock_text(micros: Column) -> Column:
+    """Render an instant as ``yyyy-MM-dd HH:mm:ss.ffffff``, the UTC wall clock."""
+    return _utc_render(micros, " ", drop_zero_fraction=False)
 
 
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a ``timestamp_ntz`` wall clock read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
+    seconds = F.date_format(ts, "ss.SSSSSS").cast("decimal(8,6)")
+    instant = F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC")
+    )
+    return F.unix_micros(instant)

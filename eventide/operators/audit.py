@@ -19,7 +19,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.functions.timestamps import micros_to_ntz, micros_to_timestamp, utc_text
+from eventide.functions.timestamps import micros_to_timestamp, utc_clock_text, utc_text
 
 
 def _micros(value: _dt.datetime) -> int:
@@ -99,7 +99,7 @@ def _word(flag: Column, yes: str, no: str) -> Column:
 
 
 def _utc_clock(micros: Column) -> Column:
-    return F.date_format(micros_to_ntz(micros), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return utc_clock_text(micros)
 
 
 def element_kind(element: Column) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from eventide.functions.timestamps import (
     FALLBACK_MICROS,
     FALLBACK_TEXT,
-    micros_to_ntz,
     micros_to_timestamp,
+    utc_date,
     utc_text,
     with_point_time,
 )
@@ -237,7 +237,7 @@ def daily_session_stats(
         timed(_points(spark, tables_dir)), gap_seconds=gap_seconds, slice_seconds=slice_seconds
     )
     duration = (F.col("last_micros") - F.col("first_micros")).cast("double") / 1e6
-    day = micros_to_ntz(F.col("first_micros")).cast("date")
+    day = utc_date(F.col("first_micros"))
     return sessions.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("n").cast("long").alias("points"),
