@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventide.llm.frames import whole_row
+from eventide.llm.frames import checkpointed, whole_row
 
 HEAD_CHARS = 32
 #: A text is dealt into slices when more than this share of all rows may hold it. At most 1 / share texts are.
 HOT_SHARE = 0.005
 SLICES = 64
+#: Totals of sliced texts are broadcast up to so many rows, and joined by a shuffle beyond.
+BROADCAST_ROWS = 10_000
 
 
 def normalised(text: Column) -> Column:
@@ -37,7 +39,7 @@ def normalised(text: Column) -> Column:
 
 
 def _compared(docs: DataFrame, keep: str, id_col: str, text_col: str, hot_share: float) -> DataFrame:
-    """Every row as ``row``, with its ``id``, ``content``, ``keep_id``, ``group_size`` and ``kept``."""
+    """Every row as ``row``, with its ``id``, ``sha``, ``keep_id``, ``group_size`` and ``kept``."""
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
     # Lower case in all alphabets is coarser than the normal form: equal texts get equal heads and checksums.
@@ -54,15 +56,19 @@ def _compared(docs: DataFrame, keep: str, id_col: str, text_col: str, hot_share:
     hot = [r["checksum"] for r in counts.where(F.col("n") > max(1, hot_share * docs.count())).collect()]
     in_slices = F.col("checksum").isin(hot) if hot else F.lit(False)
 
-    slices = F.when(in_slices, F.pmod(F.xxhash64("id"), F.lit(SLICES))).otherwise(F.lit(0))
-    ranged = rows.withColumn("slice", slices).repartitionByRange("head", "checksum", "slice")
-    same = Window.partitionBy("head", "checksum", "slice", "content")
+    # The ranges' columns all take part in the comparison, so equal rows need no second shuffle to meet.
+    ranges = ["head", "checksum"]
+    if hot:
+        slices = F.when(in_slices, F.pmod(F.xxhash64("id"), F.lit(SLICES))).otherwise(F.lit(0))
+        rows, ranges = rows.withColumn("slice", slices), [*ranges, "slice"]
+    ranged = rows.repartitionByRange(*ranges)
+    same = Window.partitionBy(*ranges, "content")
     first = same.orderBy(F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id"))
     compared = ranged.withColumn("content", text).select(
         "row",
         "id",
         "checksum",
-        "content",
+        F.sha2("content", 256).alias("sha"),
         F.row_number().over(first).alias("place"),
         F.first("id").over(first).alias("keep_id"),
         F.count(F.lit(1)).over(same).alias("group_size"),
@@ -71,16 +77,17 @@ def _compared(docs: DataFrame, keep: str, id_col: str, text_col: str, hot_share:
         totals = rows.where(in_slices).groupBy(text.alias("hot_content")).agg(
             best("id").alias("hot_id"), F.count("*").alias("hot_size")
         )
-        totals = totals.select(F.sha2("hot_content", 256).alias("hot_sha"), "hot_id", "hot_size")
-        sha = F.when(in_slices, F.sha2("content", 256))
-        compared = compared.join(totals, sha == F.col("hot_sha"), "left").withColumns(
+        totals = checkpointed(totals.select(F.sha2("hot_content", 256).alias("hot_sha"), "hot_id", "hot_size"))
+        if totals.count() <= BROADCAST_ROWS:
+            totals = F.broadcast(totals)
+        compared = compared.join(totals, F.when(in_slices, F.col("sha")) == F.col("hot_sha"), "left").withColumns(
             {
                 "keep_id": F.when(F.col("hot_sha").isNull(), F.col("keep_id")).otherwise(F.col("hot_id")),
                 "group_size": F.coalesce("hot_size", "group_size"),
             }
         )
     kept = (F.col("place") == 1) & F.col("id").eqNullSafe(F.col("keep_id"))
-    return compared.select("row", "id", "content", "keep_id", "group_size", kept.alias("kept"))
+    return compared.select("row", "id", "sha", "keep_id", "group_size", kept.alias("kept"))
 
 
 def exact_duplicates(
@@ -98,7 +105,7 @@ def exact_duplicates(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     compared = _compared(docs, keep, "id", "text", hot_share)
-    return compared.select("id", "keep_id", "group_size", "kept", F.sha2("content", 256).alias("text_sha256"))
+    return compared.select("id", "keep_id", "group_size", "kept", F.col("sha").alias("text_sha256"))
 
 
 def drop_exact_duplicates(

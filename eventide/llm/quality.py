@@ -23,7 +23,9 @@ from eventide.llm.shingles import word_hashes
 
 BUCKETS = 4096
 DIMENSIONS = 64
-NEIGHBOURS = 16
+NEIGHBOURS = 8
+#: How much more the repeated words weigh than a character pair that is as rare.
+REPEAT_WEIGHT = 2
 #: The power of a cosine similarity that weights its neighbour's vote.
 SHARPNESS = 4
 
@@ -52,13 +54,13 @@ class LabelledVectors:
 
 
 def term_counts(texts: list[bytes]) -> np.ndarray:
-    """Counts of character pairs, and in one more column of words that repeat the word before them."""
+    """Counts of character pairs, and in the last column of words that repeat both words before them."""
     hashes, firsts = word_hashes(texts)
-    repeated = np.zeros(len(hashes) + 1, np.int64)
-    repeated[1:][1:] = np.cumsum(hashes[1:] == hashes[:-1])
-    starts = np.minimum(firsts[:-1] + 1, firsts[1:])
-    repeats = (repeated[firsts[1:]] - repeated[starts]).astype(np.float32)
-    return np.column_stack([ngram_counts(texts, (2,), BUCKETS, lower=False), repeats])
+    repeats = np.zeros(len(hashes) + 1, np.int64)
+    repeats[3:] = np.cumsum((hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2]))
+    starts = np.minimum(firsts[:-1] + 2, firsts[1:])
+    counts = (repeats[firsts[1:]] - repeats[starts]).astype(np.float32)
+    return np.column_stack([ngram_counts(texts, (2,), BUCKETS, lower=False), counts])
 
 
 def fit_quality(labelled: DataFrame) -> LabelledVectors:
@@ -76,12 +78,13 @@ def fit_quality(labelled: DataFrame) -> LabelledVectors:
 
     sample = labelled.select(F.col("label").cast("double"), counts("text").alias("counts")).toArrow()
     labels = sample["label"].to_numpy()
-    matrix = np.frombuffer(b"".join(sample["counts"].to_pylist()), np.float16).reshape(len(labels), -1)
     if not len(labels):
         nothing = np.zeros((0, 0), np.float32)
         return LabelledVectors(nothing, nothing, nothing, labels)
+    matrix = np.frombuffer(b"".join(sample["counts"].to_pylist()), np.float16).reshape(len(labels), -1)
     matrix = matrix.astype(np.float32)
     idf = inverse_frequencies(matrix)
+    idf[-1] *= REPEAT_WEIGHT
     weighted = tf_idf(matrix, idf)
     projection = main_directions(weighted, min(DIMENSIONS, *weighted.shape))
     return LabelledVectors(idf, projection, unit_rows(weighted @ projection), labels)
