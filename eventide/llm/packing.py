@@ -30,7 +30,9 @@ MERGED_TASKS = 8
 #: A sequence with at most this share of free space is nearly full.
 FREE_SHARE = 1 / 512
 #: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
+#: A character that is one token of its own between spaces, and marks where a word's ids end.
+MARK = "\x01"
 
 
 class WordIds(dict):
@@ -43,6 +45,7 @@ class WordIds(dict):
     def __init__(self, vocabulary_path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
+        (self.mark,) = self._ids(MARK)
 
     def of_text(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -50,12 +53,25 @@ class WordIds(dict):
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
             new = list(dict.fromkeys(words))
-        for start in range(0, len(new), 4096):
-            part = new[start : start + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn([word for word in new if MARK not in word])
+        for word in new:
+            if MARK in word:
+                self[word] = self._ids(word).tobytes()
         return b"".join(map(self.__getitem__, words))
 
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words in one call, which costs far less than a call for each."""
+        ids = self._ids("".join(f"{word} {MARK} " for word in words))
+        ends = np.flatnonzero(ids == self.mark).tolist()
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self[word] = data[4 * start : 4 * end]
+            start = end + 1
+
 
 @lru_cache(maxsize=1)
 def word_ids(vocabulary_path: str) -> WordIds:
