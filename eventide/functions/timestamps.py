@@ -118,7 +118,9 @@ def _floor_div(value: Column, divisor: int) -> Column:
 
 
 def _pad(value: Column, width: int) -> Column:
-    return F.lpad(value.cast("string"), width, "0")
+    """Digits with leading zeros up to ``width``; longer numbers stay whole."""
+    digits = value.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
 
 
 def utc_date(micros: Column) -> Column:

@@ -104,7 +104,8 @@ def _utc_clock(micros: Column) -> Column:
 
 def element_kind(element: Column) -> Column:
     """Kind of a tapped element from its JSON text: a point, a keyed point, or a keyed group."""
-    keyed = r'^\s*\[\s*("(?:[^"\\]|\\.)*"|null)\s*,\s*'
+    # Possessive repeats keep the matcher's stack flat however long the key is.
+    keyed = r'^\s*\[\s*("(?:[^"\\]++|\\.)*+"|null)\s*,\s*'
     return (
         F.when(element.rlike(r"^\s*\{"), F.lit("point object"))
         .when(element.rlike(keyed + r"\["), F.lit("key and list of points"))

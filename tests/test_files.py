@@ -7,9 +7,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import jobs
-from eventide.sources.ndjson_files import read_json_lines, read_lines
+from eventide.sources.ndjson_files import read_json_lines, read_lines, relative_name, relative_root
 from eventide.streaming.jobs import SUMMARY_SCHEMA
 
 
@@ -47,6 +48,21 @@ def test_line_numbers_survive_many_splits(spark, scratch_dir):
     assert rows == expected
 
 
+def test_odd_characters_in_names_come_back_unchanged(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in+put 100%")
+    for name in ("a+b.ndjson", "c d.ndjson", "e%20f.ndjson"):
+        _write(os.path.join(folder, name), ["1"])
+    assert {r.file_name for r in read_lines(spark, folder).collect()} == {"a+b.ndjson", "c d.ndjson", "e%20f.ndjson"}
+
+
+def test_names_are_relative_below_a_host_and_port(spark):
+    path = "hdfs://namenode:8020/data/in/day+1/a.ndjson"
+    names = spark.range(1).select(
+        *(relative_name(F.lit(path), relative_root(root)) for root in ("/data/in", "hdfs://namenode:8020/data/in"))
+    )
+    assert tuple(names.first()) == ("day+1/a.ndjson",) * 2
+
+
 def test_glob_input_names_files_relative_to_the_folder_before_the_glob(spark, scratch_dir):
     _write(os.path.join(scratch_dir, "in", "a", "x.ndjson"), ["1", "2"])
     _write(os.path.join(scratch_dir, "in", "b", "y.txt"), ["3"])
