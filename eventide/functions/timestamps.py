@@ -11,8 +11,8 @@ Accepted text: ``YYYY-MM-DD``, ``T`` or one space, ``HH:MM:SS``, an optional
 fraction of 1 to 9 digits (truncated to microseconds), and an optional offset
 ``Z``, ``+HH:MM``/``-HH:MM`` or ``+HHMM``/``-HHMM``. Text without an offset is
 read as UTC. The calendar date must exist, the clock must be in range
-(hours to 23, no leap second) and an offset may be at most 18 hours. Anything
-else is invalid and parses to NULL.
+(hours to 23, no leap second), as must the offset (up to 23:59). Anything else is
+invalid and parses to NULL.
 
 Rendering never depends on the session time zone: UTC text is assembled from
 integer arithmetic on the microseconds (a date from the day number and the
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 # ``\z`` anchors at the true end of input; ``$`` would also accept a final
 # line terminator.
 TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?\z"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000
@@ -51,10 +51,10 @@ def point_time_columns(text: Column) -> tuple[Column, Column, Column]:
 
     One regular expression checks the shape. Every part then sits at a known
     position: the offset is the tail (``Z``, a 6-character ``+HH:MM`` or a
-    5-character ``+HHMM``), and Spark's own string-to-timestamp cast checks
-    the calendar date, the clock and the offset. Text with an offset is cast
-    as an instant; text without one as a wall clock, read as UTC. The
-    expressions share the offset, which code generation evaluates once.
+    5-character ``+HHMM``). Spark's own string-to-timestamp cast checks the
+    calendar date and the clock, read as UTC; the offset is then subtracted,
+    since the cast itself refuses offsets beyond 18 hours. The expressions
+    share the offset, which code generation evaluates once.
     """
     length = F.length(text)
     shaped = F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False))
@@ -64,10 +64,15 @@ def point_time_columns(text: Column) -> tuple[Column, Column, Column]:
         .when((length >= 24) & _is_sign(F.substring(text, -5, 1)), F.substring(text, -5, 5))
         .otherwise(F.lit(""))
     )
-    instant = F.when(offset == "", ntz_micros(text.try_cast("timestamp_ntz"))).otherwise(
-        F.unix_micros(text.try_cast("timestamp"))
+    wall_clock = F.concat(F.substring(text, F.lit(1), length - F.length(offset)), F.lit("Z"))
+    ahead = F.when(
+        F.length(offset) > 1,
+        F.concat(F.substring(offset, 1, 1), F.lit("1")).cast("long")
+        * (F.substring(offset, 2, 2).cast("long") * 60 + F.substring(offset, -2, 2).cast("long")),
+    ).otherwise(F.lit(0))
+    micros = F.when(
+        shaped, F.unix_micros(wall_clock.try_cast("timestamp")) - ahead * (60 * MICROS_PER_SECOND)
     )
-    micros = F.when(shaped, instant)
     digits = F.substring(
         F.rpad(F.substring(text, 21, F.greatest(length - 20 - F.length(offset), F.lit(0))), 9, "0"),
         1,

@@ -134,6 +134,7 @@ def assign_sessions(
     key: str = "ride_id",
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
     micros: str = "event_micros",
+    slice_col: str | None = None,
 ) -> DataFrame:
     """Tag every point with ``session_first`` and ``session_last`` of its session.
 
@@ -143,7 +144,8 @@ def assign_sessions(
     sorted by time and every point takes the latest marker at or before it.
     A session spanning several slices places a marker at the start of each
     slice it covers, so the work per group is bounded by the slice, however
-    busy the key.
+    busy the key. The result is dealt by ``key`` and slice; ``slice_col`` names
+    a column to keep the slice's start in.
     """
     slice_micros = int(round(slice_seconds * MICROS_PER_SECOND))
     first, last = F.col("first_micros"), F.col("last_micros")
@@ -175,7 +177,8 @@ def assign_sessions(
         F.last("session_first", ignorenulls=True).over(order).alias("session_first"),
         F.last("session_last", ignorenulls=True).over(order).alias("session_last"),
     )
-    return filled.where(F.col("_kind") == 1).drop("_slice", "_at", "_kind")
+    assigned = filled.where(F.col("_kind") == 1).drop("_at", "_kind")
+    return assigned.withColumnRenamed("_slice", slice_col) if slice_col else assigned.drop("_slice")
 
 
 def fixed_windows(

@@ -7,9 +7,12 @@ as separate points, exactly as delivered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.rescue import TimePattern
 from eventide.functions.timestamps import (
     FALLBACK_MICROS,
     FALLBACK_TEXT,
@@ -40,10 +43,16 @@ from eventide.sources.tables import feed_points, read_table, spread
 RIDE_POINTS = "ride_points"
 
 
-def _points(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def ride_points(
+    spark: SparkSession,
+    tables_dir: str,
+    keep: tuple[str, ...] = (),
+    patterns: Sequence[TimePattern] = (),
+) -> DataFrame:
+    """The feed as ride points, with the columns ``keep`` (see :mod:`eventide.sources.tables`)."""
     cols = ["ride_id", "point_idx", "timestamp", "ride_status", *keep]
     table = read_table(spark, tables_dir, RIDE_POINTS).select(*dict.fromkeys(cols))
-    return feed_points(spread(table), keep)
+    return feed_points(spread(table), keep, patterns)
 
 
 def ride_point_sessions(
@@ -52,14 +61,16 @@ def ride_point_sessions(
     gap_seconds: float = DEFAULT_GAP_SECONDS,
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
     observation: Observation | None = None,
+    patterns: Sequence[TimePattern] = (),
 ) -> DataFrame:
     """Sessions of each ride's feed points at ``gap_seconds`` of silence, summarised.
 
     Points whose timestamp is NULL or invalid are left out. Pass an
     ``Observation`` to receive ``correct_timestamps`` and ``wrong_timestamps``
-    (the rows left out) once the result has been computed.
+    (the rows left out) once the result has been computed. ``patterns`` reads times that
+    break the strict rule (see :mod:`eventide.functions.rescue`); they are rendered in UTC, without an offset.
     """
-    points = _points(spark, tables_dir)
+    points = ride_points(spark, tables_dir, patterns=patterns)
     if observation is not None:
         points = points.observe(observation, *timestamp_quality(F.col("event_micros")))
     return session_summary(points, gap_seconds, slice_seconds)
@@ -72,21 +83,21 @@ def session_counts(
     slice_seconds: float = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Point count and bounds of every ride session at ``gap_seconds``."""
-    return session_bounds(_points(spark, tables_dir), gap_seconds, slice_seconds)
+    return session_bounds(ride_points(spark, tables_dir), gap_seconds, slice_seconds)
 
 
 def fixed_window_summary(
     spark: SparkSession, tables_dir: str, window_seconds: float = FIXED_WINDOW_SECONDS
 ) -> DataFrame:
     """Summary per ride and epoch-aligned event-time window (one minute by default)."""
-    return _fixed_window_summary(timed(_points(spark, tables_dir)), window_seconds)
+    return _fixed_window_summary(timed(ride_points(spark, tables_dir)), window_seconds)
 
 
 def fixed_window_counts(
     spark: SparkSession, tables_dir: str, window_seconds: float = FIXED_WINDOW_SECONDS
 ) -> DataFrame:
     """Point count per ride and epoch-aligned event-time window."""
-    return _fixed_window_counts(_points(spark, tables_dir), window_seconds)
+    return _fixed_window_counts(ride_points(spark, tables_dir), window_seconds)
 
 
 def arrival_window_summary(
@@ -102,7 +113,7 @@ def arrival_window_summary(
     Pass an ``Observation`` to receive the job-wide ``correct_timestamps``
     and ``wrong_timestamps`` counters.
     """
-    points = _points(spark, tables_dir, keep=("publish_time",))
+    points = ride_points(spark, tables_dir, keep=("publish_time",))
     if observation is not None:
         points = points.observe(observation, *timestamp_quality(F.col("event_micros")))
     lenient = points.select(
@@ -169,7 +180,7 @@ def audit_session_windows(
     """Flag ride sessions whose window falls outside the bounds."""
     gap = gap_micros(gap_seconds)
     sessions = sessionize(
-        timed(_points(spark, tables_dir)), gap_seconds=gap_seconds, slice_seconds=slice_seconds
+        timed(ride_points(spark, tables_dir)), gap_seconds=gap_seconds, slice_seconds=slice_seconds
     ).select(
         "ride_id",
         F.col("first_micros").alias("start_micros"),
@@ -199,7 +210,7 @@ def session_points(
     filtering on the bounds without ever collecting them into one list.
     """
     gap = gap_micros(gap_seconds)
-    points = timed(_points(spark, tables_dir, keep=("msg_id",)))
+    points = timed(ride_points(spark, tables_dir, keep=("msg_id",)))
     sessions = sessionize(points, gap_seconds=gap_seconds, slice_seconds=slice_seconds)
     tagged = assign_sessions(points, sessions, slice_seconds=slice_seconds)
     return tagged.select(
@@ -234,7 +245,7 @@ def daily_session_stats(
     a day holds; the other columns are exact.
     """
     sessions = sessionize(
-        timed(_points(spark, tables_dir)), gap_seconds=gap_seconds, slice_seconds=slice_seconds
+        timed(ride_points(spark, tables_dir)), gap_seconds=gap_seconds, slice_seconds=slice_seconds
     )
     duration = (F.col("last_micros") - F.col("first_micros")).cast("double") / 1e6
     day = utc_date(F.col("first_micros"))

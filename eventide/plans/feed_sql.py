@@ -30,7 +30,7 @@ shaped AS (
 ), parsed AS (
   SELECT *,
     CASE WHEN _ok AND _d IS NOT NULL AND _hh <= 23 AND _mi <= 59 AND _ss <= 59
-          AND (_offd = '' OR (CAST(substr(_offd, 2, 2) AS INT) * 60 + CAST(substr(_offd, 4, 2) AS INT) <= 1080
+          AND (_offd = '' OR (CAST(substr(_offd, 2, 2) AS INT) <= 23
                               AND CAST(substr(_offd, 4, 2) AS INT) <= 59))
       THEN date_diff('day', DATE '1970-01-01', _d) * 86400000000
          + (_hh * 3600 + _mi * 60 + _ss
@@ -94,10 +94,10 @@ FROM numbered GROUP BY ride_id, _sid
 """
 
 
-_FEED_SOURCE = "WITH src AS (SELECT * FROM ride_points),\n" + _PARSE
+FEED_SOURCE = "WITH src AS (SELECT * FROM ride_points),\n" + _PARSE
 
 RIDE_POINT_SESSIONS_SQL = session_sql(
-    _FEED_SOURCE,
+    FEED_SOURCE,
     480_000_000,
     f"SELECT ride_id, {_SUMMARY_STATS},\n"
     f"  {_utc('min(_us)')} AS window_start, {_utc('max(_us) + 480000000')} AS window_end,\n"
@@ -105,14 +105,14 @@ RIDE_POINT_SESSIONS_SQL = session_sql(
 )
 
 SESSION_COUNTS_SQL = session_sql(
-    _FEED_SOURCE,
+    FEED_SOURCE,
     480_000_000,
     "SELECT ride_id, make_timestamp(min(_us)) AS window_start,\n"
     "  make_timestamp(max(_us) + 480000000) AS window_end, count(*) AS count",
 )
 
 AUDIT_SESSION_WINDOWS_SQL = session_sql(
-    _FEED_SOURCE,
+    FEED_SOURCE,
     480_000_000,
     "SELECT ride_id, make_timestamp(min(_us)) AS window_start,\n"
     "  make_timestamp(max(_us) + 480000000) AS window_end,\n"
@@ -122,7 +122,7 @@ AUDIT_SESSION_WINDOWS_SQL = session_sql(
 )
 
 FIXED_WINDOW_SUMMARY_SQL = f"""
-{_FEED_SOURCE},
+{FEED_SOURCE},
 points AS (SELECT *, _us - (_us % 60000000 + 60000000) % 60000000 AS _w FROM timed WHERE _us IS NOT NULL)
 SELECT ride_id, {_SUMMARY_STATS},
   {_utc('_w')} AS window_start, {_utc('_w + 60000000')} AS window_end, 'ON TIME' AS trigger
@@ -130,7 +130,7 @@ FROM points GROUP BY ride_id, _w
 """
 
 FIXED_WINDOW_COUNTS_SQL = f"""
-{_FEED_SOURCE},
+{FEED_SOURCE},
 points AS (SELECT *, _us - (_us % 60000000 + 60000000) % 60000000 AS _w FROM timed WHERE _us IS NOT NULL)
 SELECT ride_id, make_timestamp(_w) AS window_start, make_timestamp(_w + 60000000) AS window_end,
   count(*) AS count
@@ -138,7 +138,7 @@ FROM points GROUP BY ride_id, _w
 """
 
 ARRIVAL_WINDOW_SUMMARY_SQL = f"""
-{_FEED_SOURCE},
+{FEED_SOURCE},
 lenient AS (
   SELECT ride_id, point_idx, ride_status,
     coalesce(_us, 286934400000000) AS _us, coalesce(_local, '1979-02-04T00:00:00') AS _local,
@@ -151,12 +151,12 @@ FROM lenient GROUP BY ride_id, _w
 """
 
 TIMESTAMP_COUNTERS_SQL = f"""
-{_FEED_SOURCE}
+{FEED_SOURCE}
 SELECT count(_us) AS correct_timestamps, count(*) - count(_us) AS wrong_timestamps FROM timed
 """
 
 NORMALIZE_TIMESTAMPS_SQL = f"""
-{_FEED_SOURCE}
+{FEED_SOURCE}
 SELECT msg_id, "timestamp", _us AS event_micros, _local AS local_text,
   CASE WHEN _us IS NOT NULL THEN {_utc('_us')} END AS utc_text,
   make_timestamp(coalesce(_us, 286934400000000)) AS lenient_time
@@ -164,7 +164,7 @@ FROM timed
 """
 
 AUDIT_RIDE_POINTS_SQL = f"""
-{_FEED_SOURCE}
+{FEED_SOURCE}
 SELECT msg_id, ride_id, _us AS event_micros, _us IS NULL AS timestamp_missing,
   coalesce(_us < 1672531200000000 OR _us > 1703980800000000, true) AS timestamp_suspicious,
   CASE WHEN _us BETWEEN 1672531200000000 AND 1703980800000000 THEN {_utc('_us')} END AS rfc3339
@@ -172,7 +172,7 @@ FROM timed
 """
 
 SESSION_POINTS_SQL = f"""
-{_FEED_SOURCE},
+{FEED_SOURCE},
 points AS (SELECT msg_id, ride_id, point_idx, ride_status, _us FROM timed WHERE _us IS NOT NULL),
 flagged AS (
   SELECT *, CASE WHEN _us - lag(_us) OVER (PARTITION BY ride_id ORDER BY _us) < 480000000

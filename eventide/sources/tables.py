@@ -12,16 +12,18 @@ own offset) and ``ride_status``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.rescue import TimePattern, rescued_time
 from eventide.functions.timestamps import (
     MICROS_PER_SECOND,
     ntz_micros,
+    point_time_columns,
     utc_text,
-    with_point_time,
 )
 
 # Offset used to write adapted event times: four hours behind UTC.
@@ -80,10 +82,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def feed_points(ride_points: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Ride points from the typed feed table, invalid times included (NULL ``event_micros``)."""
-    cols = ["ride_id", "point_idx", "timestamp", "ride_status", *keep]
-    return with_point_time(ride_points.select(*dict.fromkeys(cols)))
+def feed_points(
+    ride_points: DataFrame, keep: tuple[str, ...] = (), patterns: Sequence[TimePattern] = ()
+) -> DataFrame:
+    """Ride points from the typed feed table, invalid times included (NULL ``event_micros``).
+
+    ``patterns`` reads times that break the strict rule. The parsed columns leave through a
+    one-row generator: a filter on them then stays above it, and each text is parsed once.
+    """
+    cols = dict.fromkeys(["ride_id", "point_idx", "timestamp", "ride_status", *keep])
+    micros, local, valid = point_time_columns(F.col("timestamp"))
+    if patterns:
+        rescued = rescued_time(F.col("timestamp"), patterns)["micros"]
+        local = F.coalesce(local, F.regexp_replace(utc_text(rescued), "Z$", ""))
+        micros = F.coalesce(micros, rescued)
+        valid = micros.isNotNull()
+    parsed = F.struct(micros.alias("event_micros"), local.alias("local_text"), valid.alias("time_ok"))
+    return ride_points.select(*cols, F.inline(F.array(parsed)))
 
 
 def instant_micros(ts_col: str, dtype: T.DataType) -> F.Column:

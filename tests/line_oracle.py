@@ -45,7 +45,7 @@ def parse_time(text):
     elif off:
         digits = off[1:].replace(":", "")
         oh, om = int(digits[:2]), int(digits[2:])
-        if om > 59 or oh * 60 + om > 18 * 60:
+        if om > 59 or oh > 23:
             return None
         off_s = (-1 if off[0] == "-" else 1) * (oh * 3600 + om * 60)
         off_text = f"{off[0]}{digits[:2]}:{digits[2:]}"
