@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.llm.components import components
-from eventide.llm.frames import checkpointed, utf8, whole_row
-from eventide.llm.shingles import min_hashes, mix, shingle_sets
+from eventide.llm.frames import checkpointed, whole_row
+from eventide.llm.shingles import column_sets, min_hashes, mix
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -66,7 +66,7 @@ def signature(text: Column, words: int, similarity: float) -> Column:
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             digests, sizes, ends, keys = [], [], [0], []
-            for shingles in shingle_sets(utf8(column), words):
+            for shingles in column_sets(column, words):
                 digests.append(set_digest(shingles))
                 sizes.append(len(shingles))
                 if len(shingles):
@@ -185,7 +185,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int, similarity:
         for batch in batches:
             *key, digest, text = batch.columns
             keys = zip(*(column.to_pylist() for column in key), strict=True)
-            for key, digest, shingles in zip(keys, digest.to_pylist(), shingle_sets(utf8(text), words), strict=True):
+            for key, digest, shingles in zip(keys, digest.to_pylist(), column_sets(text, words), strict=True):
                 if key != now:
                     yield link(digests, sets)
                     now, digests, sets = key, [], []
@@ -253,7 +253,7 @@ def drop_near_duplicates(
 
     @F.arrow_udf("binary")
     def digest(column: pa.Array) -> pa.Array:
-        return pa.array([set_digest(shingles) for shingles in shingle_sets(utf8(column), words)], pa.binary())
+        return pa.array([set_digest(shingles) for shingles in column_sets(column, words)], pa.binary())
 
     worded = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.where(worded).select(

@@ -11,9 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from eventide.llm.frames import utf8
 
 #: Bytes of text hashed at once; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Rows of a column whose texts are copied out of it at once.
+COPIED_ROWS = 256
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -89,6 +94,12 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, _U)
 
 
+def column_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """:func:`shingle_sets` of an Arrow column, of which only a few texts are copied at once."""
+    for start in range(0, len(texts), COPIED_ROWS):
+        yield from shingle_sets(utf8(texts.slice(start, COPIED_ROWS)), words)
+
+
 def min_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """The 32-bit minimum of each hash function over a non-empty set."""
     least = np.full(len(multipliers), 2**64 - 1, _U)
