@@ -16,11 +16,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 from eventide.llm.frames import checkpointed, whole_row
+from eventide.llm.shingles import COPIED_ROWS
+from eventide.llm.splits import blocks
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
@@ -29,53 +33,91 @@ TASK_PIECES = 20_000
 MERGED_TASKS = 8
 #: A sequence with at most this share of free space is nearly full.
 FREE_SHARE = 1 / 512
-#: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 800_000
-#: A character that is one token of its own between spaces, and marks where a word's ids end.
+#: Characters of parts whose ids a task remembers; beyond that it starts afresh.
+REMEMBERED_CHARS = 5_000_000
+#: Characters of text whose new parts are encoded together.
+ENCODED_CHARS = 1 << 17
+#: A character that is one token of its own between spaces, and marks where a part's ids end.
 MARK = "\x01"
+#: How the vocabulary splits lower-cased text into the parts that it encodes one by one.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Characters whose normal form is more than their lower case, or may differ between Unicode versions.
+UNUSUAL = "\x01\u0130\u0300-\U0010ffff"
 
 
-class WordIds(dict):
-    """Token ids by word, as little-endian 32-bit numbers.
+class PartIds:
+    """Token ids of texts, put together from remembered ids of their parts.
 
-    The tokenizer never joins characters across a space or line break, so a text's
-    ids are those of the words between them.
+    The tokenizer never joins characters across a space or line break. Words of usual
+    characters are lower-cased and split here, and only parts that are new go to the tokenizer.
+    Words with unusual characters or special tokens go there whole.
     """
 
     def __init__(self, vocabulary_path: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(vocabulary_path)
-        (self.mark,) = self._ids(MARK)
-
-    def of_text(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
-            self.clear()
-            new = list(dict.fromkeys(words))
-        self._learn([word for word in new if MARK not in word])
-        for word in new:
-            if MARK in word:
-                self[word] = self._ids(word).tobytes()
-        return b"".join(map(self.__getitem__, words))
-
-    def _ids(self, text: str) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, which costs far less than a call for each."""
-        ids = self._ids("".join(f"{word} {MARK} " for word in words))
-        ends = np.flatnonzero(ids == self.mark).tolist()
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self[word] = data[4 * start : 4 * end]
-            start = end + 1
+        self.whole = Tokenizer.from_file(vocabulary_path)
+        self.lowered = Tokenizer.from_file(vocabulary_path)
+        self.lowered.normalizer = Sequence([])
+        special = [regex.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
+        self.unusual = regex.compile("|".join([f"[{UNUSUAL}]", *special])).search
+        (self.mark,) = _ids(self.whole, MARK)
+        self.known: dict[str, bytes] = {}
+        self.chars = 0
+
+    def of_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        found = [bytearray() for _ in texts]
+        waiting: list[tuple[int, list[str]]] = []
+        chars = 0
+        for i, text in enumerate(texts):
+            for block, _ in blocks(text):
+                waiting.append((i, self._parts(block)))
+                chars += len(block)
+                if chars > ENCODED_CHARS:
+                    self._join(waiting, found)
+                    waiting, chars = [], 0
+        self._join(waiting, found)
+        return list(map(bytes, found))
+
+    def _parts(self, text: str) -> list[str]:
+        if not self.unusual(text):
+            return PARTS.findall(text.lower())
+        parts = []
+        for word in text.replace("\n", " ").split(" "):
+            parts += [word] if self.unusual(word) else PARTS.findall(word.lower())
+        return parts
+
+    def _join(self, waiting: list[tuple[int, list[str]]], found: list[bytearray]) -> None:
+        new = set().union(*(parts for _, parts in waiting)).difference(self.known)
+        self.chars += sum(map(len, new))
+        if self.chars > REMEMBERED_CHARS:
+            self.known.clear()
+            new = set().union(*(parts for _, parts in waiting))
+            self.chars = sum(map(len, new))
+        self._learn(new)
+        for i, parts in waiting:
+            found[i] += b"".join(map(self.known.__getitem__, parts))
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode many parts in one call, which costs far less than a call for each."""
+        whole = {part for part in new if self.unusual(part)}
+        for tokenizer, parts in ((self.lowered, new - whole), (self.whole, {p for p in whole if MARK not in p})):
+            ids = _ids(tokenizer, "".join(f"{part} {MARK} " for part in parts))
+            ends = np.flatnonzero(ids == self.mark).tolist()
+            data, start = ids.tobytes(), 0
+            for part, end in zip(parts, ends, strict=True):
+                self.known[part] = data[4 * start : 4 * end]
+                start = end + 1
+        self.known.update((part, _ids(self.whole, part).tobytes()) for part in whole if MARK in part)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(found.ids, "<u4")
 
 
 @lru_cache(maxsize=1)
-def word_ids(vocabulary_path: str) -> WordIds:
-    return WordIds(vocabulary_path)
+def part_ids(vocabulary_path: str) -> PartIds:
+    return PartIds(vocabulary_path)
 
 
 def token_pieces(text: Column, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS) -> Column:
@@ -86,18 +128,20 @@ def token_pieces(text: Column, vocabulary_path: str, capacity: int = SEQUENCE_TO
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = word_ids(vocabulary_path)
+        known = part_ids(vocabulary_path)
         separator = np.array([SEPARATOR], "<u4").tobytes()
         for column in batches:
             ends, starts, lengths, checksums = [0], [], [], []
-            for value in column:
-                ids = words.of_text(value.as_py() or "") + separator
-                for start in range(0, len(ids), 4 * capacity):
-                    piece = ids[start : start + 4 * capacity]
-                    starts.append(start // 4)
-                    lengths.append(len(piece) // 4)
-                    checksums.append(zlib.crc32(piece))
-                ends.append(len(starts))
+            for row in range(0, len(column), COPIED_ROWS):
+                texts = column.slice(row, COPIED_ROWS).fill_null("").to_pylist()
+                for ids in known.of_texts(texts):
+                    ids += separator
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start : start + 4 * capacity]
+                        starts.append(start // 4)
+                        lengths.append(len(piece) // 4)
+                        checksums.append(zlib.crc32(piece))
+                    ends.append(len(starts))
             pieces = pa.StructArray.from_arrays(
                 [pa.array(x, pa.int64()) for x in (starts, lengths, checksums)], ["start", "length", "ids_crc32"]
             )

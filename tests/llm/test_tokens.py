@@ -123,11 +123,12 @@ def test_packing_over_several_rounds(spark):
     assert len(filled) <= 1.02 * sum(r.length for r in rows) / 2048 + 1
 
 
-def test_word_ids_match_whole_texts(tokenizer_dir):
+def test_part_ids_match_whole_texts(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
-    library, words = Tokenizer.from_file(path), packing.word_ids(path)
-    for text in random_texts(3000):
-        assert np.frombuffer(words.of_text(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    library, texts = Tokenizer.from_file(path), random_texts(3000)
+    texts += ["OΔΟΣ'S İstanbul", "a\x01b \x01", "<|endoftext|>A<|EndOfText|>", "e\u0301É ſ", "\xa0\x85 \n", "x y " * 40_000]
+    for text, ids in zip(texts, packing.part_ids(path).of_texts(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_odd_and_empty_tables(odd_docs, tokenizer_dir):
