@@ -22,6 +22,8 @@ from eventide.llm.ngrams import inverse_frequencies, ngram_counts, text_blocks,
 UNDETERMINED = "und"
 SIZES = (2, 3)
 BUCKETS = 4096
+#: Training rows that each language gets at least on average, or all its rows if it has fewer.
+LEAST_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -87,17 +89,27 @@ def fit_temperature(scores: np.ndarray, classes: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
+def every_fifth(classes: np.ndarray) -> np.ndarray:
+    """Marks every fifth row of each class, so that none loses its only rows."""
+    order = np.argsort(classes, kind="stable")
+    place = np.empty(len(classes), np.int64)
+    place[order] = np.arange(len(classes)) - np.searchsorted(classes[order], classes[order])
+    return place % 5 == 4
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 4000) -> LanguageModel:
-    """Learn from about ``max_rows`` sampled rows that have a language and a letter in their text.
+    """Learn from sampled rows that have a language and a letter in their text.
 
-    Only hashed counts of fixed width leave the executors. Without such rows the
-    model knows no language, and every text is undetermined.
+    Rows are drawn by language: about ``max_rows`` in proportion to the languages' sizes, and
+    as many more as rare languages need to get ``LEAST_ROWS`` each. Only hashed counts of fixed
+    width leave the executors. Without such rows the model knows no language, and every text
+    is undetermined.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     known = known.where(has_letter(F.col("text")))
-    total = known.count()
-    if total > max_rows:
-        known = known.sample(fraction=max_rows / total, seed=5)
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    share = max_rows / max(sum(sizes.values()), 1)
+    known = known.sampleBy("lang", {lang: min(1.0, max(share, LEAST_ROWS / n)) for lang, n in sizes.items()}, seed=5)
 
     @F.arrow_udf("binary")
     def counts(column: pa.Array) -> pa.Array:
@@ -113,7 +125,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     matrix = np.nan_to_num(matrix.astype(np.float32), posinf=65504.0)
     idf = inverse_frequencies(matrix)
     features = with_bias(tf_idf(matrix, idf))
-    aside = np.arange(len(features)) % 5 == 4
+    aside = every_fifth(classes)
     weights = follow_the_leader(features[~aside], classes[~aside], len(languages))
     temperature = fit_temperature(features[aside] @ weights, classes[aside]) if aside.any() else 1.0
     return LanguageModel(list(languages), idf, weights, temperature)
