@@ -1,11 +1,15 @@
 """Documents packed into training sequences of a fixed length.
 
 Every document's token ids are followed by a separator and cut into pieces of at most
-one sequence. Packing is hierarchical: each task packs its own pieces by best fit and
-emits the sequences that are nearly full. What sequences are left open become items
-themselves: groups of tasks merge, and their open sequences are packed into each other
-by best fit again, until one task has seen all that is left. Only pieces that don't fill
-a sequence ever move, and a round's tasks hold a bounded number of rows.
+one sequence. Packing is hierarchical: each task packs its own pieces by best fit and emits
+all sequences but a few of the emptiest. Those become items themselves: groups of tasks
+merge, and their open sequences are packed into each other by best fit again, until one
+task is left.
+
+Any two sequences of a task together exceed the capacity, so at most one is half full or
+less. Joining sequences of different tasks therefore saves at most one for each task, and
+needs no more than that one and as many others as tasks merge. So a round's tasks hold a
+bounded number of rows, however the lengths are spread.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ SEPARATOR = 0
 #: Pieces packed together in the first round, and how many of its tasks meet in the next.
 TASK_PIECES = 20_000
 MERGED_TASKS = 8
-#: A sequence with at most this share of free space is nearly full.
+#: A piece that leaves at most this share of a sequence free has it to itself.
 FREE_SHARE = 1 / 512
 #: Words whose ids a task remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 800_000
@@ -145,7 +149,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
     done = rows.where(F.col("filled") >= capacity - free)
     left = rows.where(F.col("filled") < capacity - free)
     tasks = -(-left.count() // task_pieces)
-    left = left.withColumn("task", F.pmod(F.xxhash64("sequence_id"), F.lit(max(tasks, 1))))
+    left = left.withColumn("task", F.pmod(F.xxhash64("sequence_id"), F.lit(max(tasks, 1)))).withColumn("open", F.lit(True))
     fields = left.schema
 
     def merge(table: pa.Table) -> pa.Table:
@@ -153,10 +157,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
         bins, shifts = best_fit(table["filled"].to_numpy()[first], capacity)
         _, leaders = np.unique(bins, return_index=True)
         filled = np.bincount(bins, table["filled"].to_numpy()[first]).astype(np.int64)
+        emptiest = np.zeros(len(filled), bool)
+        emptiest[np.argsort(filled, kind="stable")[: MERGED_TASKS + 1]] = True
         values = {
             "sequence_id": old[leaders][bins][item],
             "offset": table["offset"].to_numpy() + shifts[item],
             "filled": filled[bins][item],
+            "open": emptiest[bins][item],
         }
         for name, column in values.items():
             table = table.set_column(table.schema.get_field_index(name), name, pa.array(column))
@@ -164,14 +171,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int =
 
     while tasks:
         packed = checkpointed(left.groupBy("task").applyInArrow(merge, fields))
-        full = F.col("filled") >= capacity - free
-        if tasks == 1:
-            full = F.lit(True)
-        done = done.unionByName(packed.where(full).drop("task"))
-        left = packed.where(~full)
-        rest = left.count()
-        tasks = min(-(-tasks // MERGED_TASKS), rest) if tasks > 1 else 0
-        left = left.withColumn("task", F.pmod("task", F.lit(max(tasks, 1))))
+        is_open = F.col("open") if tasks > 1 else F.lit(False)
+        done = done.unionByName(packed.where(~is_open).drop("task", "open"))
+        tasks = -(-tasks // MERGED_TASKS) if tasks > 1 else 0
+        left = packed.where(is_open).withColumn("task", F.pmod("task", F.lit(max(tasks, 1))))
     return done.select("piece.*", "sequence_id", "offset")
 
 

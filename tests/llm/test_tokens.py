@@ -123,6 +123,21 @@ def test_packing_over_several_rounds(spark):
     assert len(filled) <= 1.02 * sum(r.length for r in rows) / 2048 + 1
 
 
+def test_tasks_stay_small_when_pieces_leave_sequences_half_empty(spark, monkeypatch):
+    best_fit = packing.best_fit
+
+    def small_best_fit(lengths, capacity):
+        assert len(lengths) <= 200
+        return best_fit(lengths, capacity)
+
+    monkeypatch.setattr(packing, "best_fit", small_best_fit)
+    length = F.when(F.col("id") % 100 == 0, 900).otherwise(1100).cast("bigint")
+    pieces = spark.range(3000).select("id", length.alias("length"))
+    rows = packing.pack(pieces, task_pieces=100).collect()
+    assert sorted(r.id for r in rows) == list(range(3000))
+    assert len({r.sequence_id for r in rows}) == 2970
+
+
 def test_word_ids_match_whole_texts(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library, words = Tokenizer.from_file(path), packing.word_ids(path)
