@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from eventide.llm.frames import whole_row
+from eventide.llm.frames import checkpointed, whole_row
 
 BITS = 4
 #: Parts of a cell, so that a cell with many rows is ordered in several tasks.
@@ -48,12 +48,35 @@ def hilbert_index(levels: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def ordered_number(column: Column, kind: T.DataType) -> Column:
-    """A number that orders like the column; of texts, the first six bytes count."""
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.encode(column, "UTF-8")), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return column.cast("double")
+def text_cuts(docs: DataFrame, name: str) -> list[str]:
+    """The values that end the levels of a text column; whole values count.
+
+    Distinct values are counted, and the counts are added up in order: within ranges of
+    values first, then over the ranges.
+    """
+    values = docs.select(F.col(name).alias("value")).dropna().groupBy("value").agg(F.count("*").alias("n"))
+    values = checkpointed(values.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    ranges = values.groupBy("range").agg(F.sum("n").alias("n"))
+    total = ranges.agg(F.sum("n")).first()[0] or 1
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    placed = values.withColumn("within", within).join(F.broadcast(ranges), "range")
+    placed = placed.select("value", "n", (F.col("start") + F.col("within")).alias("end"))
+    crossed = f"least(end * {2**BITS} div {total}, {2**BITS - 1}) > (end - n) * {2**BITS} div {total}"
+    return [row["value"] for row in placed.where(crossed).select("value").collect()]
+
+
+def level_cuts(docs: DataFrame, by: list[str]) -> list[tuple[Column, list]]:
+    """For each column, what to compare and the values that end its levels."""
+    texts = {name for name in by if isinstance(docs.schema[name].dataType, T.StringType)}
+    numbers = {name: F.col(name).cast("double") for name in by if name not in texts}
+    found = {name: (F.col(name), text_cuts(docs, name)) for name in texts}
+    if numbers:
+        steps = [i / 2**BITS for i in range(1, 2**BITS)]
+        cuts = docs.agg(*(F.percentile_approx(n, steps) for n in numbers.values())).first()
+        found |= {name: (n, list(dict.fromkeys(own or ()))) for (name, n), own in zip(numbers.items(), cuts, strict=True)}
+    return [found[name] for name in by]
 
 
 def with_shards(docs: DataFrame, by: list[str], shards: int, id_col: str = "doc_id") -> DataFrame:
@@ -63,12 +86,9 @@ def with_shards(docs: DataFrame, by: list[str], shards: int, id_col: str = "doc_
     their number of rows. Rows with NULL in a column share its lowest level. The
     order within a cell follows a hash of the id, then the id.
     """
-    numbers = [ordered_number(F.col(name), docs.schema[name].dataType) for name in by]
-    steps = [i / 2**BITS for i in range(1, 2**BITS)]
-    cuts = docs.agg(*(F.percentile_approx(n, steps).alias(str(i)) for i, n in enumerate(numbers))).first()
     levels = [
-        F.coalesce(sum((n > F.lit(cut)).cast("int") for cut in dict.fromkeys(found or ())) + F.lit(0), F.lit(0))
-        for n, found in zip(numbers, cuts, strict=True)
+        F.coalesce(sum((column > F.lit(cut)).cast("int") for cut in cuts) + F.lit(0), F.lit(0))
+        for column, cuts in level_cuts(docs, by)
     ]
 
     @F.arrow_udf("bigint")

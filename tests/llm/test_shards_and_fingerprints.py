@@ -41,6 +41,13 @@ def test_shards_narrow_the_range_of_every_column(spark, tmp_path):
         assert spans.agg(F.avg("span")).first()[0] < 500
 
 
+def test_shards_tell_texts_with_a_common_start_apart(spark):
+    source = F.concat(F.lit("https://site-"), F.pmod(F.xxhash64("id"), F.lit(4)))
+    rows = spark.range(8000).select("id", source.alias("source"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)).alias("x"))
+    sources = with_shards(rows, ["source", "x"], 16, "id").groupBy("shard").agg(F.countDistinct("row.source").alias("n"))
+    assert sources.agg(F.avg("n")).first()[0] < 3
+
+
 def test_shards_of_odd_and_empty_tables(odd_docs):
     placed = with_shards(odd_docs, ["lang", "doc_id"], 4)
     assert placed.select("row.*").exceptAll(odd_docs).count() == 0
