@@ -6,6 +6,8 @@
 * ``exact_duplicates`` and ``near_duplicates`` - copies and near copies.
 * ``fingerprints`` - order-independent document fingerprints.
 * ``token_counts`` and ``byte_pairs`` - token counts, encoding and decoding.
+* ``alignment`` - how the tokens of two tokenizers line up.
+* ``merkle`` - a digest of a whole table, with a proof for every row.
 * ``packing`` - documents packed into training sequences.
 * ``shards`` - shards that group rows alike in several columns.
 * ``queries`` - these operators applied to a folder of tables.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a compressed table of which later steps read single columns."""
+    path = f"{shared_folder(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` in one struct, so that added columns can't clash with their names."""
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in df.columns))

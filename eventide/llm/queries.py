@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pairs, language, packing, quality, toxicity
+from eventide.llm import alignment, byte_pairs, language, packing, quality, toxicity
 from eventide.llm.exact_duplicates import exact_duplicates
 from eventide.llm.frames import labelled_sample
 from eventide.llm.near_duplicates import near_duplicates
@@ -123,3 +123,9 @@ def byte_pair_round_trips(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     path = vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", byte_pairs.round_trip(F.col("text"), path).alias("trip")).select("doc_id", "trip.*")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document alike, and how usual their links are."""
+    ranks, model = vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir), vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    return alignment.aligned_documents(read_table(spark, tables_dir, "documents"), ranks, model)
