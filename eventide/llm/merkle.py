@@ -102,7 +102,8 @@ def paths(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
             step = F.array(F.struct("before", "after"))
             down = level.drop("nodes", "digest").join(above.withColumnRenamed("place", "parent"), ["tree", "parent"])
             here = here.union(down.select("tree", "place", F.concat(step, "path").alias("path"), *kept))
-        above = here
+        # Inner levels are worked out one by one: a single plan of all their joins outgrows the driver.
+        above = checkpointed(here) if height else here
     return above
 
 
