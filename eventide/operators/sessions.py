@@ -104,28 +104,26 @@ def sessionize(
     # Edge sessions share one stitching group per key; final sessions get a
     # group of their own (their start is unique within the key).
     stitch_group = F.when(final_inside, F.col("first_micros"))
+    grouped = partial.withColumn("_group", stitch_group).drop("_slice")
+    return merge_sessions(grouped, [key, "_group"], gap_seconds).drop("_group")
+
+
+def merge_sessions(
+    partial: DataFrame, keys: list[str], gap_seconds: float = DEFAULT_GAP_SECONDS, more: tuple[Column, ...] = ()
+) -> DataFrame:
+    """Join partial sessions of the same ``keys`` that lie less than the gap apart.
+
+    ``more`` names further aggregates over the joined parts.
+    """
     stitch_gap = F.make_interval(
         secs=(
-            (F.col("last_micros") - F.col("first_micros") + (gap - 1)).cast("decimal(20,0)")
+            (F.col("last_micros") - F.col("first_micros") + (gap_micros(gap_seconds) - 1)).cast("decimal(20,0)")
             / F.lit(MICROS_PER_SECOND)
         ).cast("decimal(18,6)")
     )
-    stitched = (
-        partial.select(
-            F.col(key),
-            stitch_group.alias("_group"),
-            micros_to_timestamp(F.col("first_micros")).alias("_t"),
-            stitch_gap.alias("_gap"),
-            "first_micros",
-            "last_micros",
-            "n",
-            "first",
-            "last",
-        )
-        .groupBy(F.col(key), F.col("_group"), F.session_window("_t", F.col("_gap")))
-        .agg(*merge_aggregates())
-    )
-    return stitched.select(key, "first_micros", "last_micros", "n", "first", "last")
+    timed = partial.withColumn("_t", micros_to_timestamp(F.col("first_micros"))).withColumn("_gap", stitch_gap)
+    merged = timed.groupBy(*keys, F.session_window("_t", F.col("_gap"))).agg(*merge_aggregates(), *more)
+    return merged.drop("session_window")
 
 
 def assign_sessions(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.ndjson import POINT_KEYS
 from eventide.functions.timestamps import micros_to_timestamp
-from eventide.operators.lines import fail_on_invalid, rejects, validate_lines, valid_points
+from eventide.operators.lines import InvalidLinesError, fail_on_invalid, first_invalid, rejects, validate_lines, valid_points
 from eventide.operators.sessions import DEFAULT_GAP_SECONDS, DEFAULT_SLICE_SECONDS
 from eventide.plans.sessions import session_summary
 from eventide.sources.ndjson_files import read_lines, write_json_lines
@@ -34,10 +34,6 @@ from eventide.sources.ndjson_files import read_lines, write_json_lines
 QUARANTINE_COLUMNS = ("file_name", "line_no", "value")
 
 
-class InvalidLinesError(ValueError):
-    """Raised by a strict job when its input holds invalid lines."""
-
-
 @dataclass(frozen=True)
 class JobReport:
     """What a job wrote: row counts per output."""
@@ -56,13 +52,6 @@ def _validated(spark: SparkSession, input_path: str) -> DataFrame:
     return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _first_invalid(validated: DataFrame) -> str | None:
-    bad = validated.where(F.col("reason").isNotNull()).select(
-        F.concat_ws(":", "file_name", F.col("line_no").cast("string"), "reason").alias("where")
-    ).take(1)
-    return bad[0]["where"] if bad else None
-
-
 def ride_sessions_job(
     spark: SparkSession,
     input_path: str,
@@ -79,7 +68,7 @@ def ride_sessions_job(
     validated = _validated(spark, input_path)
     try:
         if not checked:
-            where = _first_invalid(validated)
+            where = first_invalid(validated)
             if where is not None:
                 raise InvalidLinesError(f"invalid ride-point line at {where}; nothing written")
             points = fail_on_invalid(validated)
