@@ -4,6 +4,7 @@
 * ``quality`` - quality scores by nearest labelled neighbours.
 * ``toxicity`` - toxicity scores from character n-grams.
 * ``exact_duplicates`` and ``near_duplicates`` - copies and near copies.
+* ``jaccard_join`` - all texts with similar word shingles, without a miss.
 * ``fingerprints`` - order-independent document fingerprints.
 * ``token_counts`` and ``byte_pairs`` - token counts, encoding and decoding.
 * ``alignment`` - how the tokens of two tokenizers line up.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.llm import alignment, byte_pairs, language, packing, quality, toxicity
 from eventide.llm.exact_duplicates import exact_duplicates
 from eventide.llm.frames import labelled_sample
+from eventide.llm.jaccard_join import jaccard_groups
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.shards import with_shards
 from eventide.llm.token_counts import token_count
@@ -129,3 +130,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """How a byte-level and a sentencepiece tokenizer cut each document alike, and how usual their links are."""
     ranks, model = vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir), vocabulary("piece_bpe_32k.model", tokenizer_dir)
     return alignment.aligned_documents(read_table(spark, tables_dir, "documents"), ranks, model)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 on five-word shingles, with no link missed."""
+    found = jaccard_groups(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
