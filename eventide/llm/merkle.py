@@ -20,6 +20,8 @@ from pyspark.sql.window import Window
 from eventide.llm.frames import checkpointed, whole_row
 
 ARITY = 3
+#: Levels of up to so many nodes are broadcast and kept in one partition; larger ones are shuffled.
+SMALL_LEVEL = 50_000
 NO_PATH = "cast(array() as array<struct<before: string, after: string>>)"
 
 
@@ -55,12 +57,13 @@ def numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     return placed.withColumn("place", F.col("start") + F.col("within")).drop("part", "start", "within")
 
 
-def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
+def with_siblings(nodes: DataFrame, arity: int, small: bool) -> DataFrame:
     """Every node with the joined digests of its run ``before`` and ``after`` it."""
     slot = F.col("place") % arity
     found = nodes
     for step in range(1, arity):
         other = nodes.select("tree", F.col("place").alias("sibling"), F.col("digest").alias(f"other{step}"))
+        other = F.broadcast(other) if small else other
         sibling = F.col("place") - slot + (slot + step) % arity
         found = found.withColumn("sibling", sibling).join(other, ["tree", "sibling"], "left").drop("sibling")
     steps = range(1, arity)
@@ -69,18 +72,24 @@ def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     return found.select("tree", "place", "nodes", "digest", before.alias("before"), after.alias("after"))
 
 
-def grow(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
+def grow(leaves: DataFrame, arity: int) -> tuple[list[tuple[DataFrame, bool]], DataFrame]:
     """All levels with siblings, from the leaves up, and each tree's top node with its ``height``.
 
+    Every level comes with whether the next one is small.
+
     ``leaves`` has ``tree``, ``place``, ``nodes`` and ``digest``.
     """
     nodes = leaves.select("tree", "place", "nodes", "digest")
-    most = nodes.agg(F.max("nodes")).first()[0] or 0
-    levels: list[DataFrame] = []
+    most, total, trees = nodes.agg(F.max("nodes"), F.count("*"), F.count_if(F.col("place") == 0)).first()
+    levels: list[tuple[DataFrame, bool]] = []
     tops = nodes.where("nodes = 1").withColumn("height", F.lit(0))
-    while most > 1:
-        levels.append(checkpointed(with_siblings(nodes.where("nodes > 1"), arity)))
-        nodes = levels[-1].where(F.col("place") % arity == 0).select(
+    while (most or 0) > 1:
+        small = total <= SMALL_LEVEL
+        inner = nodes.where("nodes > 1")
+        level = checkpointed(with_siblings(inner.coalesce(1) if small else inner, arity, small))
+        total = total // arity + trees  # at most so many nodes come next
+        levels.append((level, total <= SMALL_LEVEL))
+        nodes = level.where(F.col("place") % arity == 0).select(
             "tree",
             F.expr(f"place div {arity}").alias("place"),
             F.ceil(F.col("nodes") / arity).alias("nodes"),
@@ -91,19 +100,22 @@ def grow(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     return levels, checkpointed(tops)
 
 
-def paths(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
+def paths(levels: list[tuple[DataFrame, bool]], tops: DataFrame, arity: int) -> DataFrame:
     """The ``path`` of every leaf, handed down from the ``tops`` level by level with their other columns."""
     kept = [name for name in tops.columns if name not in ("tree", "height", "path")]
     above = None
     for height in range(len(levels), -1, -1):
         here = tops.where(F.col("height") == height).select("tree", F.lit(0).cast("bigint").alias("place"), "path", *kept)
-        if above is not None:
-            level = levels[height].withColumn("parent", F.expr(f"place div {arity}"))
+        if height < len(levels):
+            level, small = levels[height]
+            level = level.withColumn("parent", F.expr(f"place div {arity}")).drop("nodes", "digest")
+            above = above.withColumnRenamed("place", "parent")
+            down = level.join(F.broadcast(above) if small else above, ["tree", "parent"])
             step = F.array(F.struct("before", "after"))
-            down = level.drop("nodes", "digest").join(above.withColumnRenamed("place", "parent"), ["tree", "parent"])
             here = here.union(down.select("tree", "place", F.concat(step, "path").alias("path"), *kept))
         # Inner levels are worked out one by one: a single plan of all their joins outgrows the driver.
-        above = checkpointed(here) if height else here
+        small = height > 0 and levels[height - 1][1]
+        above = checkpointed(here.coalesce(1) if small else here) if height else here
     return above
 
 

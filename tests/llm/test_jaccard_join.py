@@ -71,3 +71,15 @@ def test_a_large_group_of_short_near_copies_is_joined_quickly():
     common = random.integers(0, 2**64, 10, dtype=np.uint64)
     sets = [np.sort(np.append(common, own)) for own in random.integers(0, 2**64, 50_000, dtype=np.uint64)]
     assert len(set(signature_trees.similar_groups(sets, Fraction(4, 5)).tolist())) == 1
+
+
+def test_long_texts_with_bitmaps_of_several_widths(spark):
+    """Chains of texts around the sizes at which bitmaps grow, and long texts that share a passage only."""
+    words = [f"w{i}" for i in range(9000)]
+    texts = {i: " ".join(words[: 900 + 40 * i]) for i in range(12)}
+    texts |= {100 + i: " ".join(f"{i}v{k}" for k in range(5000)) + " " + " ".join(words[8000:8900]) for i in range(6)}
+    texts |= {200 + i: " ".join(words[4000 : 7900 + 90 * i]) for i in range(4)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.id: (r.n_shingles, r.component_id) for r in jaccard_join.jaccard_groups(docs).collect()}
+    assert found == brute_groups(texts, 5, 80)
+    assert len({root for _, root in found.values()}) == 8
