@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from eventide.llm.components import components
 from eventide.llm.frames import checkpointed, whole_row
 from eventide.llm.shingles import column_sets, min_hashes, mix
+from eventide.llm.signature_trees import similar_groups
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -128,39 +129,6 @@ def family_blocks(members: DataFrame, similarity: float) -> DataFrame:
     return placed.join(sides, ["root", "block"]).select("id", "digest", "root", "low", "high")
 
 
-def confirmed_links(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
-    """Links that join similar sets: for every set that isn't the first of its component, one to that first."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, shingle, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = spread[shingle] > 1
-    owner, shingle = owner[common], shingle[common]
-    holders = owner[np.argsort(shingle, kind="stable")]
-    spread = np.where(spread > 1, spread, 0)
-    starts = np.cumsum(spread) - spread
-    own = np.searchsorted(owner, np.arange(len(sets) + 1))
-    parents = np.arange(len(sets))
-
-    def first(i: int) -> int:
-        while parents[i] != i:
-            parents[i] = i = parents[parents[i]]
-        return i
-
-    for i in range(len(sets)):
-        held = shingle[own[i] : own[i + 1]]
-        if not len(held):
-            continue
-        counts = spread[held]
-        places = np.repeat(starts[held] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        both = np.bincount(holders[places], minlength=len(sets))
-        enough = similarity.denominator * both >= similarity.numerator * (sizes + sizes[i] - both)
-        enough[: i + 1] = False
-        for j in np.flatnonzero(enough & (both > 0)):
-            a, b = sorted((first(i), first(int(j))))
-            parents[b] = a
-    return [(i, first(i)) for i in range(len(sets)) if first(i) != i]
-
-
 def similar_classes(docs: DataFrame, classes: DataFrame, words: int, similarity: float) -> DataFrame:
     """Confirmed links (columns ``a`` and ``b``) between the set digests of ``classes``.
 
@@ -176,9 +144,9 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int, similarity:
     texts = texts.select(*order, "digest", "text").repartition(*order).sortWithinPartitions(*order)
 
     def link(digests: list[bytes], sets: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = confirmed_links(sets, exact) if len(sets) > 1 else []
-        sides = [pa.array([digests[pair[k]] for pair in pairs], pa.binary()) for k in (0, 1)]
-        return pa.RecordBatch.from_arrays(sides, ["a", "b"])
+        label = similar_groups(sets, exact).tolist()
+        pairs = [(digests[i], digests[first]) for i, first in enumerate(label) if i != first]
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, digests, sets = None, [], []
