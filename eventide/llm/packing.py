@@ -14,12 +14,15 @@ bounded number of rows, however the lengths are spread.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,21 +37,51 @@ MERGED_TASKS = 8
 #: A piece that leaves at most this share of a sequence free has it to itself.
 FREE_SHARE = 1 / 512
 #: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 #: A character that is one token of its own between spaces, and marks where a word's ids end.
 MARK = "\x01"
+#: A byte that UTF-8 never uses marks the end of a part of a word, which the vocabulary writes as ``WORD_END``.
+END = b"\xff"
+WORD_END = "</w>"
+#: How the tokenizer splits a lower-case word of ASCII characters.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+def merge_encoding(vocabulary_path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The vocabulary's merges as an encoding of bytes, and the token id for each of its ranks.
+
+    Single bytes come first, then every byte at the end of a word, then the merges in order.
+    """
+    with open(vocabulary_path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    # Printable bytes are written as themselves, the others as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    shown = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    byte = {char: bytes([b]) for b, char in shown.items()}
+
+    def spelled(token: str) -> bytes:
+        part = token.removesuffix(WORD_END)
+        return b"".join([byte[char] for char in part]) + (END if part != token else b"")
+
+    tokens = [shown[b] + end for end in ("", WORD_END) for b in range(256)] + ["".join(pair) for pair in model["merges"]]
+    ranks = {spelled(token): rank for rank, token in enumerate(tokens)}
+    own = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    return own, np.array([model["vocab"][token] for token in tokens], "<u4")
 
 
 class WordIds(dict):
     """Token ids by word, as little-endian 32-bit numbers.
 
     The tokenizer never joins characters across a space or line break, so a text's
-    ids are those of the words between them.
+    ids are those of the words between them. Plain ASCII words are merged by an encoding of
+    bytes, which is several times faster than the tokenizer; all others go to the tokenizer itself.
     """
 
     def __init__(self, vocabulary_path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
+        self.merges, self.ids = merge_encoding(vocabulary_path)
         (self.mark,) = self._ids(MARK)
 
     def of_text(self, text: str) -> bytes:
@@ -57,8 +90,12 @@ class WordIds(dict):
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
             new = list(dict.fromkeys(words))
-        self._learn([word for word in new if MARK not in word])
-        for word in new:
+        # Special tokens in a text start with "<|".
+        plain = [word.isascii() and word.isprintable() and "<|" not in word for word in new]
+        self._merge([word for word, own in zip(new, plain, strict=True) if own])
+        others = [word for word, own in zip(new, plain, strict=True) if not own]
+        self._learn([word for word in others if MARK not in word])
+        for word in others:
             if MARK in word:
                 self[word] = self._ids(word).tobytes()
         return b"".join(map(self.__getitem__, words))
@@ -67,8 +104,23 @@ class WordIds(dict):
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
+    def _merge(self, words: list[str]) -> None:
+        """Encode plain words part by part."""
+        ranks, ends, encode = [], [], self.merges._encode_single_piece
+        for word in words:
+            lower = word.lower()
+            for part in (lower,) if lower.isalpha() else _PARTS.findall(lower):
+                ranks += encode(part.encode() + END)
+            ends.append(4 * len(ranks))
+        data, start = self.ids[np.array(ranks, np.int64)].tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self[word] = data[start:end]
+            start = end
+
     def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, which costs far less than a call for each."""
+        """Encode many other words in one call, which costs far less than a call for each."""
+        if not words:
+            return
         ids = self._ids("".join(f"{word} {MARK} " for word in words))
         ends = np.flatnonzero(ids == self.mark).tolist()
         data, start = ids.tobytes(), 0
