@@ -120,7 +120,8 @@ def tree_nodes(members: DataFrame, classes: DataFrame, similarity: Fraction) ->
     most = F.least(most, "n_shingles", "head.n_shingles")
     share, whole = similarity.numerator, similarity.denominator
     alike = (share + whole) * most >= share * (F.col("n_shingles") + F.col("head.n_shingles"))
-    # A set that isn't put below the head's node is a node of its own, so this needn't be exact.
+    # Large sets stay nodes of their own, since together they would fill any bitmap.
+    alike &= F.greatest("n_shingles", "head.n_shingles") <= 32 * BITMAP_WORDS
     placed = own.join(heads, "token").withColumn("node", F.when(alike, F.col("head.class")).otherwise(F.col("class")))
     placed = stored(placed.select("class", "node", "n_shingles", "spare", "bits"))
     combined = F.array(*(F.bit_or(F.get("bits", F.lit(i))) for i in range(BITMAP_WORDS)))
