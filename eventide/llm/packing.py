@@ -37,14 +37,15 @@ MERGED_TASKS = 8
 #: A piece that leaves at most this share of a sequence free has it to itself.
 FREE_SHARE = 1 / 512
 #: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 #: A character that is one token of its own between spaces, and marks where a word's ids end.
 MARK = "\x01"
 #: A byte that UTF-8 never uses marks the end of a part of a word, which the vocabulary writes as ``WORD_END``.
 END = b"\xff"
 WORD_END = "</w>"
-#: How the tokenizer splits a lower-case word of ASCII characters.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words of ASCII characters and western European letters, and how the tokenizer splits them in lower case.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 def merge_encoding(vocabulary_path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -74,7 +75,7 @@ class WordIds(dict):
     """Token ids by word, as little-endian 32-bit numbers.
 
     The tokenizer never joins characters across a space or line break, so a text's
-    ids are those of the words between them. Plain ASCII words are merged by an encoding of
+    ids are those of the words between them. Plain words are merged by an encoding of
     bytes, which is several times faster than the tokenizer; all others go to the tokenizer itself.
     """
 
@@ -91,7 +92,7 @@ class WordIds(dict):
             self.clear()
             new = list(dict.fromkeys(words))
         # Special tokens in a text start with "<|".
-        plain = [word.isascii() and word.isprintable() and "<|" not in word for word in new]
+        plain = [_PLAIN.fullmatch(word) is not None and "<|" not in word for word in new]
         self._merge([word for word, own in zip(new, plain, strict=True) if own])
         others = [word for word, own in zip(new, plain, strict=True) if not own]
         self._learn([word for word in others if MARK not in word])
