@@ -63,6 +63,34 @@ SELECT b.ride_id, make_timestamp(_from) AS window_start, make_timestamp(_to + 48
 FROM bounds b LEFT JOIN trips t ON b._sid = t._sid AND b.ride_id IS NOT DISTINCT FROM t.ride_id
 """
 
+BROKEN_TRIPS_SQL = f"""
+{_SESSIONS},
+bounds AS (SELECT ride_id, _sid, min(_us) AS _from FROM numbered GROUP BY ride_id, _sid),
+steps AS (
+  SELECT DISTINCT ride_id, _sid, _us, point_idx, ride_status,
+    list_position(['pickup', 'enroute', 'dropoff'], ride_status) AS _kind
+  FROM numbered WHERE ride_status IN ('pickup', 'enroute', 'dropoff')
+),
+pairs AS (
+  SELECT ride_id, _sid, _us, ride_status AS _to, lag(ride_status) OVER way AS _before, row_number() OVER way AS _nth
+  FROM steps WINDOW way AS (PARTITION BY ride_id, _sid ORDER BY _us, point_idx NULLS FIRST, _kind)
+  UNION ALL
+  SELECT ride_id, _sid, max(_us), NULL, arg_max(ride_status, (_us, coalesce(point_idx, -9e18::BIGINT), _kind)), count(*) + 1
+  FROM steps GROUP BY ride_id, _sid
+),
+breaks AS (
+  SELECT ride_id, _sid, arg_min({{'us': _us, 'from': _before, 'to': _to}}, _nth) AS _first
+  FROM pairs
+  WHERE CASE WHEN _before IS NULL OR _before = 'dropoff' THEN _to <> 'pickup' ELSE _to IS NULL OR _to = 'pickup' END
+  GROUP BY ride_id, _sid
+)
+SELECT b.ride_id, make_timestamp(_from) AS window_start,
+  _first IS NULL AND EXISTS (
+    SELECT 1 FROM steps s WHERE s._sid = b._sid AND s.ride_id IS NOT DISTINCT FROM b.ride_id) AS complete,
+  _first."from" AS from_status, _first."to" AS to_status, make_timestamp(_first.us) AS break_time
+FROM bounds b LEFT JOIN breaks k ON b._sid = k._sid AND b.ride_id IS NOT DISTINCT FROM k.ride_id
+"""
+
 ACTIVE_RIDES_SQL = f"""
 {_SESSIONS},
 bounds AS (
