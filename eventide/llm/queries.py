@@ -19,7 +19,7 @@ from eventide.llm.frames import labelled_sample
 from eventide.llm.jaccard_join import jaccard_groups
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.shards import with_shards
-from eventide.llm.token_counts import token_count
+from eventide.llm.token_counts import counted_documents
 from eventide.sources.tables import read_table
 
 #: A document is predicted to have label 1 from this score on.
@@ -70,11 +70,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
     path = vocabulary("byte_bpe_50k.json", tokenizer_dir)
-    counted = read_table(spark, tables_dir, "documents").select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        token_count(F.col("text"), path).alias("n_tokens"),
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", n_bytes.alias("n_bytes"), "text")
+    counted = counted_documents(docs, path).select("row.*", "n_tokens")
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

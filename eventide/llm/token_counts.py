@@ -6,10 +6,17 @@ annotated with how many tokens it adds to (or takes from) the count of the piece
 read so far. No token list is ever built. States are compiled when a text first
 reaches them.
 
-Texts are cut into chunks where a piece starts. There the transducer is back in
-its start state whatever came before, so a chunk's map from states to states and
-counts is constant, and composing the maps of a text's chunks, a prefix scan in
-general, comes down to adding their counts. Chunks can be counted in any order.
+Long texts are cut into chunks of fixed length, which many tasks count at once. What
+a chunk does depends on the state in which it is entered, so each chunk is turned into
+a map from entry states to exit states and counts. At a break, a place where a new piece
+starts whatever came before, the transducer is back in its start state. So a map needs only
+
+* the ``head`` up to the chunk's first break, which the entry state still reaches,
+* the number of tokens between its first and last break, the same for all entry states,
+* the ``tail`` after its last break, from which the exit state follows.
+
+Maps compose by joining a tail with the heads after it. A prefix scan over a text's chunks numbers
+these seams, and every seam is counted like a short text.
 """
 
 from __future__ import annotations
@@ -21,14 +28,21 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.frames import stored, whole_row
 from eventide.llm.splits import PIECES, blocks
 
 #: Pieces whose counts a task remembers, and transitions it keeps; beyond that it starts afresh.
 REMEMBERED_PIECES = 300_000
 COMPILED_STEPS = 2_000_000
+#: Texts with more characters are counted in chunks of so many.
+CHUNK_CHARS = 1 << 20
+
+#: A piece ends here: white space only starts pieces, and letters are only followed by letters.
+_BREAK = r"[^\p{White_Space}](?=\p{White_Space})|\p{L}(?=[^\p{L}\x00-\x7F])"
+_FIRST_BREAK, _LAST_BREAK = regex.compile(_BREAK), regex.compile(f"(?r){_BREAK}")
 
 
 def byte_characters() -> dict[str, int]:
@@ -146,12 +160,24 @@ class TextCounter:
         special = [token["content"] for token in spec.get("added_tokens", ())]
         special.sort(key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self.breaks_special = any(map(_FIRST_BREAK.search, special))
 
     def count(self, text: str) -> int:
         """A special token's string in the text is that one token; the parts around it are split apart."""
         parts = self.special.split(text) if self.special else [text]
         return len(parts) - 1 + sum(self.chunk(*chunk) for part in parts for chunk in blocks(part))
 
+    def chunk_map(self, text: str) -> tuple[str, int, str | None]:
+        """The head, the count between breaks and the tail of a chunk; without a break, all is head.
+
+        If a special token's string could itself hold a break, chunks aren't broken at all.
+        """
+        first = None if self.breaks_special else _FIRST_BREAK.search(text)
+        if first is None:
+            return text, 0, None
+        start, end = first.end(), _LAST_BREAK.search(text).end()
+        return text[:start], self.count(text[start:end]), text[end:]
+
     def chunk(self, text: str, single: bool) -> int:
         return sum(map(self.pieces.__getitem__, [text] if single else self.split(text)))
 
@@ -171,3 +197,55 @@ def token_count(text: Column, vocabulary_path: str) -> Column:
             yield pa.array(np.fromiter((counter.count(v.as_py() or "") for v in column), np.int64, len(column)))
 
     return count(text)
+
+
+def chunk_map(text: Column, vocabulary_path: str) -> Column:
+    """Each chunk's map from entry to exit states, as a struct of ``head``, ``n_tokens`` and ``tail``."""
+
+    @F.arrow_udf("head string, n_tokens bigint, tail string")
+    def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = text_counter(vocabulary_path)
+        for column in batches:
+            heads, counts, tails = zip(*(counter.chunk_map(v.as_py()) for v in column)) if len(column) else ((), (), ())
+            arrays = [pa.array(heads, pa.string()), pa.array(counts, pa.int64()), pa.array(tails, pa.string())]
+            yield pa.StructArray.from_arrays(arrays, ["head", "n_tokens", "tail"])
+
+    return summarise(text)
+
+
+def counted_documents(
+    docs: DataFrame, vocabulary_path: str, text_col: str = "text", chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """Every row's other columns as the struct ``row``, and the ``n_tokens`` of its text (0 for NULL).
+
+    Texts of more than ``chunk_chars`` characters are spread over many tasks. Only a single piece, such as
+    a run of letters without any break, is counted in one. Repeated rows are counted each for itself, and an
+    empty table gives no rows.
+    """
+    text = F.col("text")
+    rows = docs.select(whole_row(docs.drop(text_col)).alias("row"), F.col(text_col).alias("text"))
+    is_long = F.coalesce(F.char_length(text) > chunk_chars, F.lit(False))
+    short = rows.where(~is_long).select("row", token_count(text, vocabulary_path).alias("n_tokens"))
+
+    # Stored first, so that a repeated task finds the same numbers.
+    long = stored(rows.where(is_long).withColumn("number", F.monotonically_increasing_id()))
+    starts = F.sequence(F.lit(1), F.char_length(text), F.lit(chunk_chars))
+    cut = F.transform(starts, lambda start: F.substring(text, start, F.lit(chunk_chars)))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = long.select("number", F.posexplode(cut).alias("chunk", "text")).repartition(tasks, "number", "chunk")
+    maps = stored(chunks.select("number", "chunk", chunk_map(text, vocabulary_path).alias("map")).select("number", "chunk", "map.*"))
+
+    # A text has few chunks, so one task can scan them.
+    earlier = Window.partitionBy("number").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = maps.withColumn("seam", F.count("tail").over(earlier))
+    sides = F.array(
+        F.struct("seam", "chunk", F.col("head").alias("text")),
+        F.struct((F.col("seam") + 1).alias("seam"), "chunk", F.col("tail").alias("text")),
+    )
+    parts = F.array_sort(F.collect_list(F.struct("chunk", "text")))
+    seams = scanned.select("number", F.inline(sides)).where(text.isNotNull()).groupBy("number", "seam").agg(
+        F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text")
+    )
+    counts = seams.select("number", token_count(text, vocabulary_path).alias("n_tokens"))
+    totals = counts.union(maps.select("number", "n_tokens")).groupBy("number").agg(F.sum("n_tokens").alias("n_tokens"))
+    return short.union(long.select("number", "row").join(totals, "number").select("row", "n_tokens"))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm import byte_pairs, packing, queries
 from eventide.llm.splits import PIECES, blocks
-from eventide.llm.token_counts import text_counter, token_count
+from eventide.llm.token_counts import counted_documents, text_counter, token_count
 from eventide.sources.tables import read_table
 
 ALPHABET = list("aeinorst THE'sdlm..,!  \n\t\r0129³½éßñ漢🙂  ́\x1c\x85") + ["'s", "'ll", "<|endoftext|>", "    "]
@@ -44,6 +44,21 @@ def test_transducer_counts_like_the_library(tokenizer_dir):
     assert [counter.count(text) for text in texts] == wanted
 
 
+def test_chunks_of_long_texts_add_up_to_the_library(spark, tokenizer_dir, odd_docs):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    odd = [r.text for r in odd_docs.select("text").collect()]
+    unbroken = ["x" * 300, "漢字。" * 90, " " * 200, "a" + " " * 200 + "b", "=" * 150 + "'s" * 40, "<|endoftext|>" * 20]
+    texts = [*odd, *unbroken, *unbroken, *random_texts(300), " ".join(random_texts(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n_tokens long, text string")
+    wanted = {i: len(library.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(texts)}
+    for chunk_chars in (7, 64):
+        found = counted_documents(docs, path, chunk_chars=chunk_chars).select("row.n_tokens", "n_tokens").collect()
+        assert len(found) == len(texts)
+        assert {row[0]: row[1] for row in found} == wanted
+    assert counted_documents(docs.limit(0), path).count() == 0
+
+
 def test_token_counts_of_tables(spark, data_root, tokenizer_dir):
     library = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     docs = {r.doc_id: r.text or "" for r in read_table(spark, f"{data_root}/odd", "documents").collect()}
