@@ -21,8 +21,9 @@ from eventide.llm.ngrams import ngram_codes, text_blocks
 
 SIZES = (4, 5)
 BUCKETS = 1 << 18
-#: N-grams that enter the regression: those whose ratio differs from 0 by so many standard errors, up to so many.
-LEAST_ERRORS = 4.0
+#: N-grams that enter the regression: those whose log-likelihood ratio is at least this, the best in any case.
+LEAST_EVIDENCE = 16.0
+BEST_FEATURES = 64
 MAX_FEATURES = 4096
 
 
@@ -76,6 +77,18 @@ def document_frequencies(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
+def evidence(toxic: Column, other: Column, all_toxic: int, all_other: int) -> Column:
+    """The log-likelihood ratio (G test) of an n-gram's counts against an even spread; zero counts are fine."""
+
+    def weight(count: Column) -> Column:
+        return F.when(count > 0, count * F.log(count)).otherwise(0.0)
+
+    rows, with_it = F.lit(all_toxic + all_other), toxic + other
+    cells = weight(toxic) + weight(other) + weight(all_toxic - toxic) + weight(all_other - other)
+    margins = weight(with_it) + weight(rows - with_it) + weight(F.lit(all_toxic)) + weight(F.lit(all_other))
+    return 2 * (cells + weight(rows) - margins)
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of rows with the columns ``text`` and ``label`` (1: toxic).
 
@@ -94,15 +107,16 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel(columns, np.zeros(1), likely)
 
     ratio = F.log((F.col("toxic") + 1) / (sizes[True] + 2)) - F.log((F.col("other") + 1) / (sizes[False] + 2))
-    error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
+    strength = evidence(F.col("toxic"), F.col("other"), sizes[True], sizes[False])
     chosen = (
         document_frequencies(labelled)
-        .select("bucket", ratio.alias("ratio"), F.abs(ratio / error).alias("errors"))
-        .where(F.col("errors") >= LEAST_ERRORS)
-        .orderBy(F.desc("errors"), "bucket")
+        .select("bucket", ratio.alias("ratio"), strength.alias("evidence"))
+        .orderBy(F.desc("evidence"), "bucket")
         .limit(MAX_FEATURES)
         .toArrow()
     )
+    clear = int((chosen["evidence"].to_numpy() >= LEAST_EVIDENCE).sum())
+    chosen = chosen.slice(0, max(clear, BEST_FEATURES))
     ratios = chosen["ratio"].to_numpy()
     columns[chosen["bucket"].to_numpy()] = np.arange(len(ratios))
     shared = labelled.sparkSession.sparkContext.broadcast(columns)
@@ -180,7 +194,7 @@ def conjugate_gradient(apply: Callable[[np.ndarray], np.ndarray], target: np.nda
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
-    """The probability, from 0 to 1, that a text is toxic; an empty text gets the base rate."""
+    """The probability, from 0 to 1, that a text is toxic; an empty text gets what the fitted intercept says."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
