@@ -38,7 +38,7 @@ def stored(df: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a compressed table of which later steps read single columns."""
     path = f"{shared_folder(df.sparkSession)}/rows-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def whole_row(df: DataFrame) -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventide.llm.frames import checkpointed, whole_row
+from eventide.llm.frames import stored, whole_row
 
 ARITY = 3
-#: Levels of up to so many nodes are broadcast and kept in one partition; larger ones are shuffled.
+#: Levels of up to so many nodes are kept and joined in one partition; larger ones are shuffled.
 SMALL_LEVEL = 50_000
 NO_PATH = "cast(array() as array<struct<before: string, after: string>>)"
 
@@ -45,7 +45,7 @@ def path_digest(path: Column) -> Column:
 def numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     """Adds each leaf's ``place`` in its ``tree`` (from 0) and the tree's number of ``nodes``."""
     ranged = leaves.repartitionByRange("tree", *order).withColumn("part", F.spark_partition_id())
-    ranged = checkpointed(ranged)
+    ranged = stored(ranged)
     tree = Window.partitionBy("tree")
     earlier = tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy("tree", "part").agg(F.count("*").alias("n"))
@@ -57,13 +57,18 @@ def numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     return placed.withColumn("place", F.col("start") + F.col("within")).drop("part", "start", "within")
 
 
+def in_one_task(nodes: DataFrame) -> DataFrame:
+    """Nodes of a small level in one partition, so that joining them needs neither a shuffle nor a broadcast."""
+    return nodes.coalesce(1).hint("merge")
+
+
 def with_siblings(nodes: DataFrame, arity: int, small: bool) -> DataFrame:
     """Every node with the joined digests of its run ``before`` and ``after`` it."""
     slot = F.col("place") % arity
     found = nodes
     for step in range(1, arity):
         other = nodes.select("tree", F.col("place").alias("sibling"), F.col("digest").alias(f"other{step}"))
-        other = F.broadcast(other) if small else other
+        other = in_one_task(other) if small else other
         sibling = F.col("place") - slot + (slot + step) % arity
         found = found.withColumn("sibling", sibling).join(other, ["tree", "sibling"], "left").drop("sibling")
     steps = range(1, arity)
@@ -86,7 +91,7 @@ def grow(leaves: DataFrame, arity: int) -> tuple[list[tuple[DataFrame, bool]], D
     while (most or 0) > 1:
         small = total <= SMALL_LEVEL
         inner = nodes.where("nodes > 1")
-        level = checkpointed(with_siblings(inner.coalesce(1) if small else inner, arity, small))
+        level = stored(with_siblings(inner.coalesce(1) if small else inner, arity, small))
         total = total // arity + trees  # at most so many nodes come next
         levels.append((level, total <= SMALL_LEVEL))
         nodes = level.where(F.col("place") % arity == 0).select(
@@ -97,7 +102,7 @@ def grow(leaves: DataFrame, arity: int) -> tuple[list[tuple[DataFrame, bool]], D
         )
         tops = tops.union(nodes.where("nodes = 1").withColumn("height", F.lit(len(levels))))
         most = -(-most // arity)
-    return levels, checkpointed(tops)
+    return levels, stored(tops)
 
 
 def paths(levels: list[tuple[DataFrame, bool]], tops: DataFrame, arity: int) -> DataFrame:
@@ -106,16 +111,16 @@ def paths(levels: list[tuple[DataFrame, bool]], tops: DataFrame, arity: int) ->
     above = None
     for height in range(len(levels), -1, -1):
         here = tops.where(F.col("height") == height).select("tree", F.lit(0).cast("bigint").alias("place"), "path", *kept)
+        small = height > 0 and levels[height - 1][1]
         if height < len(levels):
-            level, small = levels[height]
+            level = levels[height][0]
             level = level.withColumn("parent", F.expr(f"place div {arity}")).drop("nodes", "digest")
             above = above.withColumnRenamed("place", "parent")
-            down = level.join(F.broadcast(above) if small else above, ["tree", "parent"])
+            down = (level.coalesce(1) if small else level).join(in_one_task(above) if small else above, ["tree", "parent"])
             step = F.array(F.struct("before", "after"))
             here = here.union(down.select("tree", "place", F.concat(step, "path").alias("path"), *kept))
         # Inner levels are worked out one by one: a single plan of all their joins outgrows the driver.
-        small = height > 0 and levels[height - 1][1]
-        above = checkpointed(here.coalesce(1) if small else here) if height else here
+        above = stored(here.coalesce(1) if small else here) if height else here
     return above
 
 
@@ -135,16 +140,16 @@ def manifest(rows: DataFrame, leaf: str, order: str, group: str, arity: int = AR
     # NULL and "" stay apart, and NULL stays first.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(whole_row(rows).alias("row"), tree.alias("tree"), F.col(order).alias("key"), F.col(leaf).alias("digest"))
-    leaves = checkpointed(numbered(checkpointed(leaves), ["key", "digest"]).drop("key"))
+    leaves = stored(numbered(stored(leaves), ["key", "digest"]).drop("key"))
     levels, tops = grow(leaves, arity)
 
     groups = tops.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest", F.col("height").alias("group_height"))
-    groups = checkpointed(numbered(groups, ["group"]))
+    groups = stored(numbered(groups, ["group"]))
     group_levels, root = grow(groups, arity)
     root = root.select("tree", "height", F.expr(NO_PATH).alias("path"), F.col("digest").alias("root"))
     proven = groups.join(paths(group_levels, root, arity), ["tree", "place"])
     tops = proven.select(
         F.col("group").alias("tree"), F.col("group_height").alias("height"), "path", F.col("digest").alias("subroot"), "root"
     )
-    found = paths(levels, checkpointed(tops), arity)
+    found = paths(levels, stored(tops), arity)
     return leaves.join(found, ["tree", "place"]).select("row", "subroot", "root", "path")
