@@ -117,3 +117,21 @@ SELECT gap_seconds, count(*) FILTER (_opens OR _silence >= gap_seconds * 1000000
   count(*) FILTER (_silence < gap_seconds * 1000000 AND _dropoff AND _pickup) AS joined_trips
 FROM pairs, (SELECT unnest({list(CANDIDATE_GAPS)}::BIGINT[]) AS gap_seconds) GROUP BY gap_seconds
 """
+
+RIDE_ENCOUNTERS_SQL = f"""
+{FEED_SOURCE},
+located AS (
+  SELECT DISTINCT ride_id, _us, latitude, longitude FROM timed
+  WHERE _us IS NOT NULL AND ride_id IS NOT NULL AND latitude BETWEEN -90 AND 90
+    AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+),
+pairs AS (
+  SELECT a.ride_id AS ride_a, b.ride_id AS ride_b, a._us AS _one, b._us AS _other,
+    2 * 6371000 * asin(sqrt(least(1.0, sin(radians(b.latitude - a.latitude) / 2) ** 2
+      + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS _m
+  FROM located a JOIN located b ON b._us BETWEEN a._us - 60000000 AND a._us + 60000000 AND a.ride_id < b.ride_id
+)
+SELECT ride_a, ride_b, make_timestamp(min(least(_one, _other))) AS first_time,
+  make_timestamp(max(greatest(_one, _other))) AS last_time, min(_m) AS closest_m
+FROM pairs WHERE _m <= 100 GROUP BY ride_a, ride_b
+"""
