@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.ndjson import POINT_KEYS
 from eventide.functions.rescue import FEED_PATTERNS, TimePattern, rescued_time
-from eventide.functions.timestamps import micros_to_timestamp, point_time_columns, utc_date
+from eventide.functions.timestamps import micros_to_timestamp, point_micros, utc_date
 from eventide.sources.folders import new_folder
 from eventide.sources.tables import read_table, spread
 
@@ -28,7 +28,7 @@ def land_points_once(spark: SparkSession, tables_dir: str, table_path: str | Non
     once = feed.groupBy(*POINT_KEYS).agg(
         F.min(F.struct("publish_time", "msg_id")).alias("earliest"), F.count(F.lit(1)).alias("deliveries")
     )
-    micros = point_time_columns(F.col("timestamp"))[0]
+    micros = point_micros(F.col("timestamp"))
     points = once.select(
         "earliest.msg_id",
         *POINT_KEYS,
@@ -54,7 +54,7 @@ def rescue_timestamps(
     quarantine table (by default a new folder below the session's shared folder).
     """
     feed = spread(read_table(spark, tables_dir, "ride_points").select("msg_id", "timestamp"))
-    invalid = feed.where(F.col("timestamp").isNotNull() & point_time_columns(F.col("timestamp"))[0].isNull())
+    invalid = feed.where(F.col("timestamp").isNotNull() & point_micros(F.col("timestamp")).isNull())
     found = invalid.withColumn("found", rescued_time(F.col("timestamp"), patterns))
     rows = found.select(
         "msg_id",
