@@ -61,3 +61,20 @@ def test_each_point_lands_once_within_the_limit(spark, scratch_dir):
         assert sum(row.copies for row in read_copies(spark, job).collect()) == len(rows) - len(expected)
         assert all((row.event_time is None) == (row.timestamp == "soon") for row in landed)
     assert len(expected) == 13
+
+
+def test_a_folder_of_files_is_one_micro_batch(spark, scratch_dir):
+    source, rows = os.path.join(scratch_dir, "landing"), _deliveries()
+    os.makedirs(source)
+    job = start_points_once_stream(
+        spark, source, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint", 7200, partitions=2, whole_folders=True
+    )
+    try:
+        for number, part in enumerate([rows[:200], rows[200:]]):
+            spark.createDataFrame(part, RIDE_POINTS_SCHEMA).repartition(3).write.parquet(f"{scratch_dir}/{number}")
+            os.replace(f"{scratch_dir}/{number}", f"{source}/{number}")
+            job.process_all_available()
+    finally:
+        job.stop()
+    assert sorted(row.msg_id for row in read_points_once(spark, job).collect()) == _expected(rows, 7200)
+    assert read_copies(spark, job).count() == 2
