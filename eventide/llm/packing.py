@@ -18,10 +18,12 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +38,16 @@ TASK_PIECES = 20_000
 MERGED_TASKS = 8
 #: A piece that leaves at most this share of a sequence free has it to itself.
 FREE_SHARE = 1 / 512
-#: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Bytes of text whose words are encoded together: more bytes repeat more words, but take more memory.
+BLOCK_BYTES = 1 << 22
 #: A character that is one token of its own between spaces, and marks where a word's ids end.
 MARK = "\x01"
-#: A byte that UTF-8 never uses marks the end of a part of a word, which the vocabulary writes as ``WORD_END``.
-END = b"\xff"
+#: No part of a word has a space, so one marks the part's end, which the vocabulary writes as ``WORD_END``.
+END = " "
 WORD_END = "</w>"
 #: Words of ASCII characters and western European letters, and how the tokenizer splits them in lower case.
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+_PLAIN = "^[!-~À-ÖØ-öø-ÿ]*$"
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|\n|[^\na-zß-öø-ÿ0-9]+")
 
 
 def merge_encoding(vocabulary_path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -63,71 +65,81 @@ def merge_encoding(vocabulary_path: str) -> tuple[tiktoken.Encoding, np.ndarray]
 
     def spelled(token: str) -> bytes:
         part = token.removesuffix(WORD_END)
-        return b"".join([byte[char] for char in part]) + (END if part != token else b"")
+        return b"".join([byte[char] for char in part]) + (END.encode() if part != token else b"")
 
     tokens = [shown[b] + end for end in ("", WORD_END) for b in range(256)] + ["".join(pair) for pair in model["merges"]]
     ranks = {spelled(token): rank for rank, token in enumerate(tokens)}
-    own = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    own = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
     return own, np.array([model["vocab"][token] for token in tokens], "<u4")
 
 
-class WordIds(dict):
-    """Token ids by word, as little-endian 32-bit numbers.
+class WordIds:
+    """Token ids of texts, found once for each different word.
 
     The tokenizer never joins characters across a space or line break, so a text's
     ids are those of the words between them. Plain words are merged by an encoding of
-    bytes, which is several times faster than the tokenizer; all others go to the tokenizer itself.
+    bytes, which is several times faster than the tokenizer; all others go to the tokenizer itself,
+    which is only loaded for them.
     """
 
     def __init__(self, vocabulary_path: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(vocabulary_path)
+        self.path = vocabulary_path
         self.merges, self.ids = merge_encoding(vocabulary_path)
-        (self.mark,) = self._ids(MARK)
+        (self.line_end,) = self._ranks("\n" + END)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
 
     def of_text(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
-            self.clear()
-            new = list(dict.fromkeys(words))
+        """The ids of one text as little-endian 32-bit numbers."""
+        return self.of_texts(pa.array([text]))[0].tobytes()
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and the places where those of each text begin and end."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
+        ids = self._of_words(found.dictionary).take(found.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
         # Special tokens in a text start with "<|".
-        plain = [_PLAIN.fullmatch(word) is not None and "<|" not in word for word in new]
-        self._merge([word for word, own in zip(new, plain, strict=True) if own])
-        others = [word for word, own in zip(new, plain, strict=True) if not own]
-        self._learn([word for word in others if MARK not in word])
-        for word in others:
-            if MARK in word:
-                self[word] = self._ids(word).tobytes()
-        return b"".join(map(self.__getitem__, words))
+        plain = pc.and_not(pc.match_substring_regex(words, _PLAIN), pc.match_substring(words, "<|"))
+        merged, others = self._merged(words.filter(plain)), words.filter(pc.invert(plain))
+        if not others:
+            return merged
+        places = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([merged, self._encoded(others.to_pylist())]).take(pa.array(np.argsort(places)))
 
     def _ids(self, text: str) -> np.ndarray:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
-    def _merge(self, words: list[str]) -> None:
+    def _ranks(self, parts: str) -> np.ndarray:
+        return self.merges.encode_to_numpy(parts, disallowed_special=())
+
+    def _merged(self, words: pa.Array) -> pa.ListArray:
         """Encode plain words part by part."""
-        ranks, ends, encode = [], [], self.merges._encode_single_piece
-        for word in words:
-            lower = word.lower()
-            for part in (lower,) if lower.isalpha() else _PARTS.findall(lower):
-                ranks += encode(part.encode() + END)
-            ends.append(4 * len(ranks))
-        data, start = self.ids[np.array(ranks, np.int64)].tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self[word] = data[start:end]
-            start = end
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode many other words in one call, which costs far less than a call for each."""
-        if not words:
-            return
-        ids = self._ids("".join(f"{word} {MARK} " for word in words))
-        ends = np.flatnonzero(ids == self.mark).tolist()
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self[word] = data[4 * start : 4 * end]
-            start = end + 1
+        # One join in Arrow is much faster than a Python string for each word.
+        lines = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), "\n")[0].as_py() + "\n"
+        ranks = self._ranks(END.join(_PARTS.findall(lines.lower())) + END)
+        return _cut(self.ids[ranks], ranks == self.line_end).slice(0, len(words))
+
+    def _encoded(self, words: list[str]) -> pa.ListArray:
+        """Encode other words in one call, which costs far less than a call for each."""
+        marked = {at: self._ids(word) for at, word in enumerate(words) if MARK in word}
+        ids = self._ids("".join(f"{'' if at in marked else word} {MARK} " for at, word in enumerate(words)))
+        found = _cut(ids, ids == self._ids(MARK))
+        if not marked:
+            return found
+        return pa.array([marked.get(at, own) for at, own in enumerate(found.to_pylist())], found.type)
+
+
+def _cut(ids: np.ndarray, is_end: np.ndarray) -> pa.ListArray:
+    """Lists of the ids before each end."""
+    ends = np.flatnonzero(is_end)
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[~is_end], pa.uint32()))
 
 
 @lru_cache(maxsize=1)
@@ -135,6 +147,22 @@ def word_ids(vocabulary_path: str) -> WordIds:
     return WordIds(vocabulary_path)
 
 
+def cut_pieces(ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.ListArray:
+    """The pieces of texts whose ``ids`` lie between neighbouring ``bounds``, each text with a separator at its end."""
+    data, separator = memoryview(ids.view(np.uint8)), np.array([SEPARATOR], "<u4").tobytes()
+    ends, starts, lengths, checksums = [0], [], [], []
+    for first, end in pairwise(bounds.tolist()):
+        for start in range(first, end + 1, capacity):
+            stop = min(start + capacity, end + 1)
+            checksum = zlib.crc32(data[4 * start : 4 * min(stop, end)])
+            starts.append(start - first)
+            lengths.append(stop - start)
+            checksums.append(zlib.crc32(separator, checksum) if stop > end else checksum)
+        ends.append(len(starts))
+    columns = [pa.array(x, pa.int64()) for x in (starts, lengths, checksums)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["start", "length", "ids_crc32"]))
+
+
 def token_pieces(text: Column, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS) -> Column:
     """An array of a text's pieces: ``start``, ``length`` and the CRC-32 of their ids (``ids_crc32``).
 
@@ -144,21 +172,10 @@ def token_pieces(text: Column, vocabulary_path: str, capacity: int = SEQUENCE_TO
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = word_ids(vocabulary_path)
-        separator = np.array([SEPARATOR], "<u4").tobytes()
         for column in batches:
-            ends, starts, lengths, checksums = [0], [], [], []
-            for value in column:
-                ids = words.of_text(value.as_py() or "") + separator
-                for start in range(0, len(ids), 4 * capacity):
-                    piece = ids[start : start + 4 * capacity]
-                    starts.append(start // 4)
-                    lengths.append(len(piece) // 4)
-                    checksums.append(zlib.crc32(piece))
-                ends.append(len(starts))
-            pieces = pa.StructArray.from_arrays(
-                [pa.array(x, pa.int64()) for x in (starts, lengths, checksums)], ["start", "length", "ids_crc32"]
-            )
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)
+            rows = max(1, len(column) * BLOCK_BYTES // max(column.nbytes, 1))
+            blocks = [column.slice(at, rows) for at in range(0, max(len(column), 1), rows)]
+            yield pa.concat_arrays([cut_pieces(*words.of_texts(block), capacity) for block in blocks])
 
     return cut(text)
 

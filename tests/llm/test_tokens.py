@@ -8,8 +8,10 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -160,6 +162,25 @@ def test_word_ids_match_whole_texts(tokenizer_dir):
         assert np.frombuffer(words.of_text(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_ids_of_many_texts_at_once(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), packing.word_ids(path)
+    # Texts made up for the test: plain words, none at all, and the character that marks where a word ends.
+    for texts in ([], [None, ""], ["漢字", "é漢"], [*random_texts(500), None, "a\x01b c", "don't x's, Plain Words!\n" * 50]):
+        ids, bounds = words.of_texts(pa.array(texts, pa.string()))
+        found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+        assert found == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_each_word_of_a_block_is_encoded_once_and_then_forgotten(tokenizer_dir, monkeypatch):
+    words = packing.WordIds(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    encode, given = words._ranks, []
+    monkeypatch.setattr(words, "_ranks", lambda parts: given.append(parts) or encode(parts))
+    for _ in range(2):
+        words.of_texts(pa.array(["low tide high tide", "tide low"] * 100))
+    assert [sorted(parts.split()) for parts in given] == [["high", "low", "tide"]] * 2
+
+
 def test_odd_and_empty_tables(odd_docs, tokenizer_dir):
     json_path, word_path = (os.path.join(tokenizer_dir, n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
     library = Tokenizer.from_file(json_path)
