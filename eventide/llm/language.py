@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.frames import utf8
 from eventide.llm.ngrams import inverse_frequencies, ngram_counts, text_blocks, tf_idf
 
 UNDETERMINED = "und"
@@ -113,8 +112,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     @F.arrow_udf("binary")
     def counts(column: pa.Array) -> pa.Array:
-        texts = utf8(column)
-        rows = (ngram_counts(texts[a:b], SIZES, BUCKETS, lower=True).astype(np.float16) for a, b in text_blocks(texts))
+        rows = (ngram_counts(texts, SIZES, BUCKETS, lower=True).astype(np.float16) for texts in text_blocks(column))
         return pa.array([row.tobytes() for block in rows for row in block], pa.binary())
 
     sample = known.select("lang", counts("text").alias("counts")).toArrow()
@@ -148,9 +146,9 @@ def language(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for column in batches:
-            texts, best, scores = utf8(column), [], []
-            for a, b in text_blocks(texts):
-                likely = known.probabilities(texts[a:b])
+            best, scores = [], []
+            for texts in text_blocks(column):
+                likely = known.probabilities(texts)
                 best.append(likely.argmax(axis=1))
                 scores.append(likely.max(axis=1))
             names = pa.array(known.languages, pa.string()).take(pa.array(np.concatenate(best or [np.zeros(0, int)])))

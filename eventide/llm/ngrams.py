@@ -10,6 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from eventide.llm.frames import utf8
 
 #: Bytes and texts handled at once; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 19
@@ -19,16 +23,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def text_blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Index ranges of successive texts that fill one block each."""
+def text_blocks(column: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of an Arrow column as successive blocks, each copied out of it when its turn comes."""
     start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and (size + len(text) > BLOCK_BYTES or i - start == BLOCK_TEXTS):
-            yield start, i
+    for i, length in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+        if i > start and (size + length > BLOCK_BYTES or i - start == BLOCK_TEXTS):
+            yield utf8(column.slice(start, i - start))
             start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        size += length
+    if start < len(column):
+        yield utf8(column.slice(start))
 
 
 def ngram_codes(texts: list[bytes], size: int, buckets: int, lower: bool) -> tuple[np.ndarray, np.ndarray]:

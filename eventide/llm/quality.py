@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.frames import utf8
 from eventide.llm.ngrams import inverse_frequencies, ngram_counts, text_blocks, tf_idf, unit_rows
 from eventide.llm.shingles import word_hashes
 
@@ -72,8 +71,7 @@ def fit_quality(labelled: DataFrame) -> LabelledVectors:
 
     @F.arrow_udf("binary")
     def counts(column: pa.Array) -> pa.Array:
-        texts = utf8(column)
-        rows = (term_counts(texts[a:b]).clip(0, 60000).astype(np.float16) for a, b in text_blocks(texts))
+        rows = (term_counts(texts).clip(0, 60000).astype(np.float16) for texts in text_blocks(column))
         return pa.array([row.tobytes() for block in rows for row in block], pa.binary())
 
     sample = labelled.select(F.col("label").cast("double"), counts("text").alias("counts")).toArrow()
@@ -106,8 +104,7 @@ def quality(docs: DataFrame, model: LabelledVectors, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            texts = utf8(column)
-            parts = [shared.value.scores(texts[a:b]) for a, b in text_blocks(texts)]
+            parts = [shared.value.scores(texts) for texts in text_blocks(column)]
             yield pa.array(np.concatenate(parts or [np.zeros(0)]), pa.float64())
 
     return score(text)

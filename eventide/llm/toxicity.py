@@ -123,10 +123,10 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     @F.arrow_udf("array<int>")
     def features(column: pa.Array) -> pa.Array:
-        texts, ends, held = utf8(column), [0], []
-        for a, b in text_blocks(texts):
-            owner, feature = held_features(texts[a:b], shared.value)
-            ends.extend(ends[-1] + np.searchsorted(owner, np.arange(1, b - a + 1)))
+        ends, held = [0], []
+        for texts in text_blocks(column):
+            owner, feature = held_features(texts, shared.value)
+            ends.extend(ends[-1] + np.searchsorted(owner, np.arange(1, len(texts) + 1)))
             held.append(feature)
         values = np.concatenate(held or [np.zeros(0)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
@@ -200,8 +200,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            texts = utf8(column)
-            parts = [shared.value.scores(texts[a:b]) for a, b in text_blocks(texts)]
+            parts = [shared.value.scores(texts) for texts in text_blocks(column)]
             yield pa.array(np.concatenate(parts or [np.zeros(0)]), pa.float64())
 
     return score(text)
